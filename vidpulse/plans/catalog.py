@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vidpulse.plans import views
+from vidpulse.plans import comments, views
 
 QUERIES = {
     "view_window_metrics": views.view_window_metrics,
@@ -21,4 +21,18 @@ QUERIES = {
     "compare_watchlist": views.compare_watchlist,
     "metric_series": views.metric_series,
     "replay_windows": views.replay_windows,
+    "write_metric_feeds": views.write_metric_feeds,
+    "load_metric_feeds": views.load_metric_feeds,
+    "tag_calendar": comments.tag_calendar,
+    "hourly_profile": comments.hourly_profile,
+    "hourly_comparison": comments.hourly_comparison,
+    "write_hourly_profile": comments.write_hourly_profile,
+    "join_video_dim": comments.join_video_dim,
+    "comment_timeline": comments.comment_timeline,
+    "label_timeline": comments.label_timeline,
+    "length_band_counts": comments.length_band_counts,
+    "export_stat_lines": comments.export_stat_lines,
+    "export_comment_lines": comments.export_comment_lines,
+    "export_timeline_lines": comments.export_timeline_lines,
+    "load_timeline_feed": comments.load_timeline_feed,
 }

@@ -23,6 +23,7 @@ from vidpulse.operators.windows import (
     window_metrics,
 )
 from vidpulse.session import scratch_dir
+from vidpulse.sources import feeds
 from vidpulse.sources.store import write_parquet
 from vidpulse.sources.tables import read_table
 
@@ -153,3 +154,22 @@ def replay_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live-list window totals numbered by the page that serves them, oldest first."""
     return (comparison.replay_pages(live_metrics(spark, tables_dir), 10)
             .select("page", "window_end_ms", "video_id", "total_views"))
+
+
+def _live_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.metric_feed_lines(live_metrics(spark, tables_dir))
+
+
+def write_metric_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the live list's total, growth and percent feeds; return the lines of this batch."""
+    out = scratch_dir(spark, "metric_feeds")
+    lines = _live_feed_lines(spark, tables_dir)
+    feeds.write_metric_feeds(lines, out, batch_id=0)
+    return lines
+
+
+def load_metric_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the three metric feeds, then read them back as typed rows."""
+    out = scratch_dir(spark, "metric_feeds")
+    feeds.write_metric_feeds(_live_feed_lines(spark, tables_dir), out, batch_id=0)
+    return feeds.parse_metric_feeds(feeds.read_metric_feeds(spark, out))
