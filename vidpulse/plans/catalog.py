@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vidpulse.plans import comments, views
+from vidpulse.plans import comments, ingest, logs, views
 
 QUERIES = {
     "view_window_metrics": views.view_window_metrics,
@@ -36,3 +36,23 @@ QUERIES = {
     "export_timeline_lines": comments.export_timeline_lines,
     "load_timeline_feed": comments.load_timeline_feed,
 }
+
+QUERIES.update({
+    "flatten_video_responses": ingest.flatten_video_responses,
+    "explode_bullet_responses": ingest.explode_bullet_responses,
+    "comments_per_response": ingest.comments_per_response,
+    "pair_responses": ingest.pair_responses,
+    "build_snapshots": ingest.build_snapshots,
+    "new_comments": ingest.new_comments,
+    "bloom_new_comments": ingest.bloom_new_comments,
+    "merge_video_dim": ingest.merge_video_dim,
+    "response_rejects": ingest.response_rejects,
+    "response_ingest": ingest.response_ingest,
+    "load_stat_lines": logs.load_stat_lines,
+    "stat_line_rejects": logs.stat_line_rejects,
+    "load_comment_lines": logs.load_comment_lines,
+    "comment_line_rejects": logs.comment_line_rejects,
+    "load_seeds": logs.load_seeds,
+    "view_leaderboard_job": logs.view_leaderboard_job,
+    "hourly_profile_job": logs.hourly_profile_job,
+})

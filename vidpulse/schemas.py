@@ -38,19 +38,18 @@ SNAPSHOT_COLUMNS = [f.name for f in VIEW_SNAPSHOTS.fields]
 COMMENT_COLUMNS = [f.name for f in BULLET_COMMENTS.fields]
 DIM_COLUMNS = [f.name for f in VIDEO_DIM.fields]
 
-# The fields of a video API reply that the jobs read. The malformed-record
-# column receives the raw text when the body is not a complete JSON object.
-MALFORMED = "_malformed"
+# The fields of a video API reply that the jobs read. Leaves are read as
+# text and cast afterwards, so one oddly typed field nulls only itself instead
+# of failing the whole reply.
 VIDEO_BODY = T.StructType([
-    T.StructField("code", L),
+    T.StructField("code", S),
     T.StructField("data", T.StructType([
-        T.StructField("aid", L),
-        T.StructField("cid", L),
+        T.StructField("aid", S),
+        T.StructField("cid", S),
         T.StructField("title", S),
-        T.StructField("ctime", L),
-        T.StructField("duration", L),
+        T.StructField("ctime", S),
+        T.StructField("duration", S),
         T.StructField("owner", _struct(("name", S))),
-        T.StructField("stat", _struct(("view", L), ("like", L), ("dislike", L), ("share", L), ("coin", L))),
+        T.StructField("stat", _struct(("view", S), ("like", S), ("dislike", S), ("share", S), ("coin", S))),
     ])),
-    T.StructField(MALFORMED, S),
 ])
