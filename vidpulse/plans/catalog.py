@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vidpulse.plans import comments, ingest, logs, views
+from vidpulse.plans import comments, ingest, logs, streams, views
 
 QUERIES = {
     "view_window_metrics": views.view_window_metrics,
@@ -56,3 +56,18 @@ QUERIES.update({
     "view_leaderboard_job": logs.view_leaderboard_job,
     "hourly_profile_job": logs.hourly_profile_job,
 })
+
+QUERIES.update({
+    "stream_view_metrics": streams.stream_view_metrics,
+    "event_time_watermark": streams.event_time_watermark,
+    "stream_comparison": streams.stream_comparison,
+    "stream_leaderboard": streams.stream_leaderboard,
+    "live_view_comparison": streams.live_view_comparison,
+    "stream_comment_timeline": streams.stream_comment_timeline,
+    "comment_timeline_job": streams.comment_timeline_job,
+    "timeline_feed_stream": streams.timeline_feed_stream,
+    "stream_hourly_profile": streams.stream_hourly_profile,
+    "stream_snapshot_table": streams.stream_snapshot_table,
+    "stream_response_ingest": streams.stream_response_ingest,
+    "dashboard_feed": streams.dashboard_feed,
+})

@@ -50,8 +50,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", LINE_SEP).text(path).withColumnRenamed("value", "line")
 
 
-def parse_timeline_lines(lines: DataFrame) -> DataFrame:
-    """Timeline lines back to typed rows; content is everything after the fourth comma."""
+def parse_timeline_lines(lines: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Timeline lines back to typed rows; content is everything after the fourth comma.
+
+    ``carry`` names columns passed through unchanged after the typed ones.
+    """
     parts = F.split(F.col("line"), ",", 5)
     pos = F.get(parts, 0)
     return lines.select(
@@ -60,6 +63,7 @@ def parse_timeline_lines(lines: DataFrame) -> DataFrame:
         F.get(parts, 2).try_cast("bigint").alias("video_id"),
         F.get(parts, 3).try_cast("bigint").alias("content_len"),
         F.get(parts, 4).alias("content"),
+        *(carry or []),
     )
 
 
