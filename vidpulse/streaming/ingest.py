@@ -92,3 +92,12 @@ def read_snapshots(spark: SparkSession, store: str) -> DataFrame:
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH)
+
+
+def log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a folder of rolled text log files as a stream of ``line`` rows.
+
+    Lines end at '\\n', '\\r\\n' or '\\r', so a line written with a trailing
+    carriage return arrives without it.
+    """
+    return spark.readStream.text(folder).withColumnRenamed("value", "line")
