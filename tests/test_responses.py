@@ -80,7 +80,7 @@ def test_first_title_wins_and_merge_is_idempotent(spark):
     videos = spark.createDataFrame([(2, 7, 200, reply(7, title="new")), (1, 7, 100, reply(7, title="old")),
                                     (3, 8, 50, reply(8, title="x"))], VIDEO_RESPONSES)
     docs = spark.createDataFrame([], BULLET_RESPONSES)
-    kept = rsp.kept_polls(rsp.parse_video_responses(videos), docs)
+    kept = rsp.kept_polls(rsp.parse_video_responses(videos), docs, ("fetched_ms", *rsp.DESCRIPTIVE))
     existing = spark.createDataFrame([(8, "kept", "o", 1, 1)], "video_id long, title string, owner string, "
                                      "created_s long, duration_s long")
     merged = dedup.merge_dimension(existing, kept)

@@ -72,7 +72,10 @@ def approximate_new_comments(elements: DataFrame, bits: int = 64) -> DataFrame:
 
 
 def first_seen_metadata(polls: DataFrame) -> DataFrame:
-    """Per data.aid, the title, owner, creation time and duration of its earliest poll."""
+    """Per data.aid, the title, owner, creation time and duration of its earliest poll.
+
+    ``polls`` needs fetch_id, fetched_ms, aid and the four descriptive fields.
+    """
     meta = F.struct("title", "owner", "created_s", "duration_s")
     first = (polls.where(F.col("aid").isNotNull())
              .groupBy("aid")

@@ -58,7 +58,7 @@ def stream_response_ingest(video_responses: DataFrame, comment_responses: DataFr
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = rsp.parse_video_responses(batch).persist()
-        kept = rsp.kept_polls(parsed, comment_responses)
+        kept = rsp.kept_polls(parsed, comment_responses, ("video_id", "fetched_ms", *rsp.COUNTERS, *rsp.DESCRIPTIVE))
 
         snapshots = rsp.snapshots_from_polls(kept, keep_fetch_id=True)
         earlier = read_batches(spark, f"{store}/snapshots", before=batch_id)
