@@ -53,3 +53,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path for one run's outputs, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/vidpulse/{purpose}-{uuid.uuid4().hex[:12]}"
+

@@ -68,7 +68,8 @@ def stream_response_ingest(video_responses: DataFrame, comment_responses: DataFr
 
         write_batch(rsp.reply_rejects(parsed), f"{store}/rejects", batch_id)
 
-        comments = dedup.new_comments(rsp.poll_elements(parsed, comment_responses))
+        elements = rsp.poll_elements(parsed, comment_responses).persist()
+        comments = dedup.new_comments(elements)
         stored = read_batches(spark, f"{store}/comments", before=batch_id)
         if stored is not None:
             seen = stored.select(*COMMENT_COLUMNS).distinct()
@@ -81,6 +82,7 @@ def stream_response_ingest(video_responses: DataFrame, comment_responses: DataFr
             known = known.unionByName(inserted.select("video_id"))
         new_dim = dedup.insert_if_absent(known, dedup.first_seen_metadata(kept))
         write_batch(new_dim.select(*DIM_COLUMNS), f"{store}/video_dim", batch_id)
+        elements.unpersist()
         parsed.unpersist()
 
     drain(video_responses.writeStream.foreachBatch(per_batch), checkpoint)
