@@ -76,3 +76,13 @@ def test_quarantine_writes_both_sides_once(spark, tmp_path):
     good, bad = logs.write_with_quarantine(parsed, str(tmp_path / "t"), list(logs.SNAPSHOT_COLUMNS))
     assert good.count() == 2
     assert [(r.line, r.reason) for r in bad.collect()] == [("bad", "fields")]
+
+
+def test_strict_mode_stops_on_rejected_lines(spark, tmp_path):
+    import pytest
+    parsed = logs.parse_stat_lines(lines(spark, ["1,2,3,4,5,6,7,8", "1,2"]))
+    with pytest.raises(logs.RejectedLines):
+        logs.write_with_quarantine(parsed, str(tmp_path / "t"), list(logs.SNAPSHOT_COLUMNS), strict=True)
+    good, _ = logs.write_with_quarantine(logs.parse_stat_lines(lines(spark, ["1,2,3,4,5,6,7,8"])),
+                                         str(tmp_path / "u"), list(logs.SNAPSHOT_COLUMNS), strict=True)
+    assert good.count() == 1

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution re-plans joins and
+# Settings the jobs are designed for: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions (one
 # hot video can hold a large share of all rows); the session zone is pinned so
 # that nothing depends on the host clock's zone.
@@ -18,6 +18,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (open windows, running counts) lives in RocksDB off the
+    # JVM heap, and each micro-batch checkpoints only its changes.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -76,18 +76,29 @@ def comment_rows(parsed: DataFrame) -> DataFrame:
     return accepted(parsed, COMMENT_COLUMNS)
 
 
-def write_with_quarantine(parsed: DataFrame, path: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+class RejectedLines(ValueError):
+    """Raised in strict mode when input lines fail their layout."""
+
+
+def write_with_quarantine(parsed: DataFrame, path: str, columns: list[str],
+                          strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Store accepted rows and rejected lines in one pass; return both as read back.
 
     Rows go to ``status=accepted`` (typed columns) and ``status=rejected``
     (line and reason) partitions of one table, so the input is scanned once.
+    With ``strict`` a job stops with ``RejectedLines`` (naming a few of them)
+    when any line was rejected, after the quarantine table is written.
     """
     status = F.when(F.col(REASON).isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     keep_line = F.when(F.col(REASON).isNotNull(), F.col("line"))
     table = parsed.select(*columns, keep_line.alias("line"), REASON, status.alias("status"))
     stored = write_parquet(table, path, partition_by=["status"])
-    return (stored.where(F.col("status") == "accepted").select(*columns),
-            stored.where(F.col("status") == "rejected").select("line", REASON))
+    bad = stored.where(F.col("status") == "rejected").select("line", REASON)
+    if strict:
+        sample = bad.limit(5).collect()
+        if sample:
+            raise RejectedLines(f"{len(sample)}+ rejected lines, e.g. {[(r.line, r.reason) for r in sample]}")
+    return stored.where(F.col("status") == "accepted").select(*columns), bad
 
 
 def parse_seeds(urls: DataFrame) -> DataFrame:
