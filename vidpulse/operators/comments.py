@@ -84,3 +84,19 @@ def length_band_counts(comments: DataFrame) -> DataFrame:
     band = length_band(utf16_length(F.col("content")))
     return (comments.select("video_id", band.alias("band"))
             .groupBy("video_id", "band").agg(F.count(F.lit(1)).alias("n_comments")))
+
+
+def position_histogram(timeline: DataFrame, buckets: int = 10) -> DataFrame:
+    """Comments per video and tenth of the timeline, from the charted two-decimal positions.
+
+    bucket 0 holds positions in [0, 0.1), ..., bucket 9 holds [0.9, 1.0]
+    (the end itself included); bucket 10 holds positions beyond the end and
+    NULL the unknown or negative ones. Positions are exact two-decimal values
+    here, so the buckets are computed in decimal arithmetic.
+    """
+    scaled = F.floor(F.col("position").cast("decimal(20,2)") * F.lit(buckets)).cast("int")
+    bucket = (F.when(F.col("position") < 0, F.lit(None))
+              .when(F.col("position") > 1, F.lit(buckets))
+              .otherwise(F.least(scaled, F.lit(buckets - 1))))
+    return (timeline.select("video_id", bucket.alias("bucket"))
+            .groupBy("video_id", "bucket").agg(F.count(F.lit(1)).alias("n_comments")))

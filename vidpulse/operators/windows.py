@@ -102,3 +102,22 @@ def daily_metrics(snapshots: DataFrame, tz: str, value: str = "views") -> DataFr
             .agg(F.max(value).alias("total_views"), F.min(value).alias("lowest_views"))
             .select("video_id", "day", "total_views",
                     (F.col("total_views") - F.col("lowest_views")).alias("growth")))
+
+
+def comments_beside_growth(comments: DataFrame, snapshots: DataFrame, size: str = HOUR_WINDOW[0],
+                           slide: str = HOUR_WINDOW[1]) -> DataFrame:
+    """Comments posted per video and sliding window, next to that window's view metrics.
+
+    Both sides are aggregated on the same keys (the window and the video), so
+    each arrives hash-partitioned on them and the join adds no shuffle of its
+    own. Columns: window_end_ms, video_id, n_comments, total_views, growth
+    (the last two NULL where the video has no counter in the window).
+    """
+    posted = comments.select("video_id", F.timestamp_seconds(F.col("posted_s")).alias(EVENT_TIME))
+    counts = (posted.groupBy(F.window(EVENT_TIME, size, slide).alias("window"), "video_id")
+              .agg(F.count(F.lit(1)).alias("n_comments")))
+    extremes = window_extremes(snapshots, size, slide)
+    joined = counts.join(extremes, ["window", "video_id"], "left")
+    return joined.select(
+        F.unix_millis(F.col("window.end")).alias("window_end_ms"), "video_id", "n_comments",
+        "total_views", (F.col("total_views") - F.col("lowest_views")).alias("growth"))

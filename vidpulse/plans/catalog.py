@@ -35,6 +35,8 @@ QUERIES = {
     "export_comment_lines": comments.export_comment_lines,
     "export_timeline_lines": comments.export_timeline_lines,
     "load_timeline_feed": comments.load_timeline_feed,
+    "comment_position_histogram": comments.comment_position_histogram,
+    "window_comment_rate": comments.window_comment_rate,
 }
 
 QUERIES.update({

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vidpulse.functions import DEFAULT_TZ
 from vidpulse.operators import comments as ops
+from vidpulse.operators.windows import comments_beside_growth
 from vidpulse.session import scratch_dir
 from vidpulse.sources import feeds
 from vidpulse.sources.tables import read_table
@@ -90,3 +91,13 @@ def load_timeline_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_dir(spark, "timeline_feed")
     feeds.append_lines(feeds.timeline_lines(_timeline(spark, tables_dir)), out)
     return feeds.parse_timeline_lines(feeds.read_lines(spark, out))
+
+
+def comment_position_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per video, comments in each tenth of its timeline, beyond its end, or at an unknown position."""
+    return ops.position_histogram(_timeline(spark, tables_dir))
+
+
+def window_comment_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments posted per video in each 1-hour window sliding by 30 minutes, beside its view growth."""
+    return comments_beside_growth(_comments(spark, tables_dir), read_table(spark, tables_dir, "view_snapshots"))
