@@ -10,7 +10,6 @@ and without draining.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vidpulse.functions import DEFAULT_TZ
 from vidpulse.operators.windows import HOUR_WINDOW, LIVE_WINDOW
