@@ -31,7 +31,10 @@ def stream_comment_timeline(comments: DataFrame, watchlist: DataFrame, list_name
     watched_rows = select_videos(comments, watchlist, list_name)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        timeline = ops.comment_timeline(batch, read_dim()).select(*TIMELINE_COLUMNS)
+        # Only the listed videos' dimension rows take part: a short list, so
+        # the lookup is broadcast instead of shuffling the whole dimension.
+        dim = select_videos(read_dim(), watchlist, list_name)
+        timeline = ops.comment_timeline(batch, dim).select(*TIMELINE_COLUMNS)
         write_batch(timeline, out, batch_id)
         if lines_out is not None:
             write_text_batch(feeds.timeline_lines(timeline), lines_out, batch_id)

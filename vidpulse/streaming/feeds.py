@@ -13,14 +13,21 @@ from vidpulse.streaming.runner import BATCH, drain
 VERSION = "version"
 
 
-def current_serving(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of a versioned serving table (optionally the newest before ``before``)."""
+def serving_version(spark: SparkSession, path: str, version: int) -> DataFrame | None:
+    """One version of a versioned serving table; only that version's folder is read."""
+    try:
+        versions = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return versions.where(F.col(VERSION) == version).drop(VERSION)
+
+
+def current_serving(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of a versioned serving table."""
     try:
         versions = spark.read.parquet(path)
     except AnalysisException:
         return None
-    if before is not None:
-        versions = versions.where(F.col(VERSION) < before)
     newest = versions.agg(F.max(VERSION).alias(VERSION))
     return versions.join(newest, VERSION, "left_semi").drop(VERSION)
 
@@ -29,17 +36,18 @@ def serve_latest_windows(metric_rows: DataFrame, path: str, checkpoint: str, key
     """Merge arriving window rows into a serving table that holds only the ``keep`` latest windows.
 
     Existing results come first (the stream starts with the folder's current
-    files), then each new batch. A batch merges into the newest table
-    version: rows of the batch replace rows with the same key, then only the
-    ``keep`` largest window ends stay. The merged table is written as
-    version ``<batch id>``, so a retried batch rewrites its own version. The
-    table stays bounded by ``keep`` windows times the videos per window.
+    files), then each new batch. Batch ``n`` merges into version ``n - 1``
+    (batch ids are consecutive, also across restarts): rows of the batch
+    replace rows with the same key, then only the ``keep`` largest window
+    ends stay. The merge is written as version ``n``, so a retried batch
+    rewrites its own version and reads only its predecessor's folder. Each
+    version is bounded by ``keep`` windows times the videos per window.
     """
     spark = metric_rows.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         incoming = batch.select(*keys, *[c for c in batch.columns if c not in keys and c != BATCH])
-        current = current_serving(spark, path, before=batch_id)
+        current = serving_version(spark, path, batch_id - 1) if batch_id > 0 else None
         if current is not None:
             merged = (incoming.withColumn("_new", F.lit(1))
                       .unionByName(current.withColumn("_new", F.lit(0)))

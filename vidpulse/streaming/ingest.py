@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vidpulse.operators import dedup
 from vidpulse.schemas import COMMENT_COLUMNS, DIM_COLUMNS, SNAPSHOT_COLUMNS
@@ -37,44 +38,53 @@ def stream_snapshot_table(lines: DataFrame, table: str, quarantine: str, checkpo
     drain(lines.writeStream.foreachBatch(per_batch), checkpoint)
 
 
+BUCKETS = 64
+
+
+def video_bucket(buckets: int = BUCKETS):
+    """Hash bucket of a video id: stored comments are partitioned by it."""
+    return F.pmod(F.xxhash64(F.col("video_id")), F.lit(buckets)).cast("int")
+
+
 def stream_response_ingest(video_responses: DataFrame, comment_responses: DataFrame, video_dim: DataFrame,
-                           store: str, checkpoint: str) -> None:
+                           store: str, checkpoint: str, buckets: int = BUCKETS) -> None:
     """Ingest polls as they arrive: snapshots, unseen comments and unseen videos.
 
     ``video_responses`` is a stream; ``comment_responses`` (the documents of
-    the same polls) and ``video_dim`` are tables. Each micro-batch
-    ``batch=<id>`` is judged only against what batches before it stored, and
+    the same polls) and ``video_dim`` are tables. Repeated copies of a poll
+    are dropped by the stream itself (its seen fetch ids live in the state
+    store), so no batch rereads earlier snapshots. Each micro-batch
+    ``batch=<id>`` is judged only against what earlier batches stored and
     writes only its own folders, so a retried batch produces the same output
     and a restart from the checkpoint adds no duplicates:
 
-    * ``store/snapshots``: one row per kept poll not stored before (by fetch_id);
+    * ``store/snapshots``: one row per kept poll;
     * ``store/rejects``: failed and error responses;
     * ``store/comments``: comments whose identity no earlier poll of the batch
-      held and the stored comments do not hold;
+      held and the stored comments do not hold. The table is partitioned by a
+      hash bucket of the video id, and a batch reads only the buckets of its
+      own videos (at most ``buckets`` values);
     * ``store/video_dim``: videos absent from the dimension and from earlier
       inserts, first poll wins.
     """
     spark = video_responses.sparkSession
+    polls = video_responses.dropDuplicates(["fetch_id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = rsp.parse_video_responses(batch).persist()
         kept = rsp.kept_polls(parsed, comment_responses, ("video_id", "fetched_ms", *rsp.COUNTERS, *rsp.DESCRIPTIVE))
-
-        snapshots = rsp.snapshots_from_polls(kept, keep_fetch_id=True)
-        earlier = read_batches(spark, f"{store}/snapshots", before=batch_id)
-        if earlier is not None:
-            snapshots = snapshots.join(earlier.select("fetch_id"), "fetch_id", "left_anti")
-        write_batch(snapshots, f"{store}/snapshots", batch_id)
-
+        write_batch(rsp.snapshots_from_polls(kept, keep_fetch_id=True), f"{store}/snapshots", batch_id)
         write_batch(rsp.reply_rejects(parsed), f"{store}/rejects", batch_id)
 
-        elements = rsp.poll_elements(parsed, comment_responses).persist()
-        comments = dedup.new_comments(elements)
+        elements = rsp.poll_elements(parsed, comment_responses).withColumn("bucket", video_bucket(buckets)).persist()
+        comments = dedup.new_comments(elements).withColumn("bucket", video_bucket(buckets))
         stored = read_batches(spark, f"{store}/comments", before=batch_id)
         if stored is not None:
-            seen = stored.select(*COMMENT_COLUMNS).distinct()
-            comments = comments.join(seen, [comments[c].eqNullSafe(seen[c]) for c in COMMENT_COLUMNS], "left_anti")
-        write_batch(comments, f"{store}/comments", batch_id)
+            touched = [r.bucket for r in elements.select("bucket").distinct().collect()]
+            seen = stored.where(F.col("bucket").isin(touched)).select("bucket", *COMMENT_COLUMNS).distinct()
+            keys = [comments[c].eqNullSafe(seen[c]) for c in COMMENT_COLUMNS] + [comments["bucket"] == seen["bucket"]]
+            comments = comments.join(seen, keys, "left_anti")
+        write_batch(comments, f"{store}/comments", batch_id, partition_by=["bucket"])
 
         known = video_dim.select("video_id")
         inserted = read_batches(spark, f"{store}/video_dim", before=batch_id)
@@ -85,7 +95,7 @@ def stream_response_ingest(video_responses: DataFrame, comment_responses: DataFr
         elements.unpersist()
         parsed.unpersist()
 
-    drain(video_responses.writeStream.foreachBatch(per_batch), checkpoint)
+    drain(polls.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def read_snapshots(spark: SparkSession, store: str) -> DataFrame:
