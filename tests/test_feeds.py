@@ -77,3 +77,13 @@ def test_hourly_profile_outputs_replace_and_sort(spark, tmp_path):
     assert sum(r[2] for r in back) == 3
     workday = [r.value for r in spark.read.text(path + "/day_type=workday").collect()]
     assert workday == sorted(workday)
+
+
+def test_append_log_and_load_results_by_layout(spark, tmp_path):
+    comments = spark.createDataFrame([(1, 29.0, "x,y", 5)], BULLET_COMMENTS)
+    dim = spark.createDataFrame([(1, "t", "o", 0, 200)], VIDEO_DIM)
+    timeline = ops.comment_timeline(comments, dim)
+    feeds.append_log(timeline, str(tmp_path / "t"), "timeline")
+    assert feeds.load_results(spark, str(tmp_path / "t"), "timeline").collect() == timeline.collect()
+    feeds.append_log(comments, str(tmp_path / "c"), "comments")
+    assert [r.line for r in feeds.read_lines(spark, str(tmp_path / "c")).collect()] == ["1,29.0,x,y,5"]

@@ -90,3 +90,23 @@ def test_top_n_is_limited_before_the_shuffle(spark):
     metrics = window_metrics(snapshots(spark, SAMPLES), *LIVE_WINDOW)
     plan = ranking.top_by_growth(metrics)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_wide_comparison_has_one_column_per_listed_video(spark):
+    from vidpulse.operators.comparison import compare_videos
+    metrics = window_metrics(snapshots(spark, SAMPLES), *LIVE_WINDOW)
+    wide = compare_videos(metrics, [1, 3, 42], "total_views")
+    assert wide.columns == ["window_end_ms", "42", "3", "1"]
+    got = {r.window_end_ms // 1000: (r["42"], r["3"], r["1"]) for r in wide.collect()}
+    assert got[1380] == (None, 50, 110)
+    assert got[1620] == (None, None, 150)
+
+
+def test_select_videos_by_ids_or_list(spark):
+    from vidpulse.operators.watchlist import select_videos
+    df = snapshots(spark, SAMPLES)
+    by_ids = select_videos(df, [3, 3, 9])
+    listed = spark.createDataFrame([(3, "live"), (3, "live"), (1, "other")], "video_id long, list_name string")
+    by_list = select_videos(df, listed, "live")
+    assert sorted(by_ids.collect()) == sorted(by_list.collect())
+    assert by_ids.count() == 2

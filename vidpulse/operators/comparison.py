@@ -26,6 +26,19 @@ def side_by_side(metrics: DataFrame, listed: DataFrame,
             .select(*keys, *columns))
 
 
+def compare_videos(metrics: DataFrame, video_ids: list[int], metric: str = "total_views") -> DataFrame:
+    """One row per window, one column per watched video (named by its id), ids descending.
+
+    The wide form of the comparison: a pivot over the given ids, so the
+    column set is fixed by the list, not by the data; a video without a row
+    in a window gets NULL. Only windows holding a listed video appear.
+    """
+    ids = sorted(set(video_ids), reverse=True)
+    listed = metrics.where(F.col("video_id").isin(ids))
+    wide = listed.groupBy("window_end_ms").pivot("video_id", ids).agg(F.first(metric))
+    return wide.select("window_end_ms", *[F.col(str(i)) for i in ids])
+
+
 def latest_windows(metrics: DataFrame, n: int = 10) -> DataFrame:
     """Rows of the n most recent window ends that have any row (all, if fewer).
 

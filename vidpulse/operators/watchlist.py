@@ -12,13 +12,17 @@ def watched(watchlist: DataFrame, list_name: str) -> DataFrame:
             .select("list_name", "video_id").distinct())
 
 
-def select_videos(rows: DataFrame, watchlist: DataFrame, list_name: str) -> DataFrame:
+def select_videos(rows: DataFrame, watchlist: DataFrame | list[int], list_name: str | None = None) -> DataFrame:
     """Rows of videos on the list, unchanged and with their repeats.
 
-    A left-semi join: a video listed twice still passes each of its rows once,
-    and listed ids without rows give nothing. The list is small, so the
-    planner broadcasts it after checking its size; the filter then runs where
-    the rows are read.
+    ``watchlist`` is either a table (video_id, list_name) with the list's
+    name, or the ids themselves. A table list is applied as a left-semi join:
+    a video listed twice still passes each of its rows once, and listed ids
+    without rows give nothing; the planner broadcasts the short list after
+    checking its size, so the filter runs where the rows are read. Literal ids
+    become an ``IN`` filter that reaches the Parquet scan.
     """
+    if isinstance(watchlist, (list, tuple)):
+        return rows.where(F.col("video_id").isin(list(watchlist)))
     ids = watchlist.where(F.col("list_name") == F.lit(list_name)).select("video_id")
     return rows.join(ids, "video_id", "left_semi")

@@ -16,7 +16,7 @@ from vidpulse.operators.windows import HOUR_WINDOW, LIVE_WINDOW
 from vidpulse.plans.views import LIVE_LIST, live_metrics
 from vidpulse.schemas import SNAPSHOT_COLUMNS
 from vidpulse.session import scratch_dir
-from vidpulse.sources import feeds, logs
+from vidpulse.sources import logs
 from vidpulse.sources.store import write_parquet
 from vidpulse.sources.tables import read_table, stream_table
 from vidpulse.streaming import comments as comment_streams
@@ -116,8 +116,7 @@ def timeline_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         stream_table(spark, tables_dir, "bullet_comments"), read_table(spark, tables_dir, "watchlist"),
         TIMELINE_LIST, lambda: read_table(spark, tables_dir, "video_dim"),
         out + "/timeline", out + "/checkpoint-timeline", lines_out=out + "/lines")
-    lines = spark.readStream.option("lineSep", feeds.LINE_SEP).text(out + "/lines")
-    serving.serve_timeline_lines(lines, out + "/serving", out + "/checkpoint-serving")
+    serving.serve_results(spark, out + "/lines", "timeline", out + "/serving", out + "/checkpoint-serving")
     return read_output(spark, out + "/serving", TIMELINE_COLUMNS)
 
 
@@ -150,8 +149,7 @@ def dashboard_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live metric rows written to a result folder, streamed into a table of the ten latest windows."""
     out = scratch_dir(spark, "dashboard_feed")
     rows = live_metrics(spark, tables_dir).select("window_end_ms", "video_id", "total_views", "growth")
-    written = write_parquet(rows, out + "/results")
-    stream = spark.readStream.schema(written.schema).parquet(out + "/results")
-    serving.serve_latest_windows(stream, out + "/serving", out + "/checkpoint", ["window_end_ms", "video_id"], 10)
+    write_parquet(rows, out + "/results")
+    serving.serve_results(spark, out + "/results", "metrics", out + "/serving", out + "/checkpoint", keep=10)
     current = serving.current_serving(spark, out + "/serving")
     return current.select("window_end_ms", "video_id", "total_views", "growth")

@@ -146,3 +146,27 @@ def read_hourly_profile(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("day_type").cast("string").alias("day_type"),
                         F.get(parts, 0).alias("hour_label"),
                         F.get(parts, 1).try_cast("bigint").alias("n_comments"))
+
+
+LAYOUTS = {"stats": stat_lines, "comments": comment_lines, "timeline": timeline_lines}
+
+
+def append_log(rows: DataFrame, path: str, layout: str) -> None:
+    """Append typed rows to a text folder in one of the log layouts: 'stats', 'comments' or 'timeline'."""
+    append_lines(LAYOUTS[layout](rows), path)
+
+
+def load_results(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """Read a written result folder back into typed rows.
+
+    'metrics' reads the three metric feeds (one row per feed, window and
+    video), 'timeline' the timeline lines and 'hourly' the hourly profile
+    outputs.
+    """
+    if layout == "metrics":
+        return parse_metric_feeds(read_metric_feeds(spark, path))
+    if layout == "timeline":
+        return parse_timeline_lines(read_lines(spark, path))
+    if layout == "hourly":
+        return read_hourly_profile(spark, path)
+    raise ValueError(f"unknown result layout {layout!r}")

@@ -79,3 +79,20 @@ def serve_timeline_lines(lines: DataFrame, path: str, checkpoint: str) -> None:
          .partitionBy("producer_batch").parquet(path))
 
     drain(lines.writeStream.foreachBatch(per_batch), checkpoint)
+
+
+def serve_results(spark: SparkSession, results: str, layout: str, out: str, checkpoint: str, keep: int = 10) -> None:
+    """Serve a growing result folder: 'metrics' keeps the ``keep`` latest windows, 'timeline' every line.
+
+    'metrics' follows a Parquet folder of window rows (window_end_ms,
+    video_id and metric columns); 'timeline' follows a folder of timeline
+    text lines.
+    """
+    if layout == "metrics":
+        schema = spark.read.parquet(results).schema
+        stream = spark.readStream.schema(schema).parquet(results)
+        serve_latest_windows(stream, out, checkpoint, ["window_end_ms", "video_id"], keep)
+    elif layout == "timeline":
+        serve_timeline_lines(spark.readStream.option("lineSep", feeds.LINE_SEP).text(results), out, checkpoint)
+    else:
+        raise ValueError(f"unknown result layout {layout!r}")
