@@ -70,3 +70,32 @@ def test_snapshot_table_stream_quarantines_and_survives_restart(spark, tmp_path)
     assert spark.read.parquet(table).count() == 2
     assert sorted(r.reason for r in spark.read.parquet(quarantine).collect()) == ["fields", "fields"]
     assert os.path.isdir(ck)
+
+
+def test_rows_later_than_the_allowance_are_dropped_from_closed_windows(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    first = [(1, None, None, 100, None, None, None, 1_200_000), (1, None, None, 200, None, None, None, 3_000_000)]
+    late = [(1, None, None, 999, None, None, None, 1_210_000)]
+    for rows in (first, late):
+        spark.createDataFrame(rows, VIEW_SNAPSHOTS).coalesce(1).write.mode("append").parquet(src)
+        stream = stream_parquet(spark, src, VIEW_SNAPSHOTS, max_files_per_trigger=1)
+        view_streams.stream_view_metrics(stream, out, ck, delay="10 minutes")
+    got = {r.window_end_ms: r.total_views for r in view_streams.read_metrics(spark, out).collect()}
+    assert got[1_260_000] == got[1_380_000] == got[1_500_000] == 100
+    assert 999 not in got.values()
+
+
+def test_stream_leaderboard_equals_batch_ranking_on_closed_windows(spark, tmp_path):
+    from vidpulse.operators import ranking
+    from vidpulse.operators.windows import HOUR_WINDOW
+    rows = snapshot_rows()
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for i in range(2):
+        spark.createDataFrame(rows[i * 90:(i + 1) * 90], VIEW_SNAPSHOTS).coalesce(1).write.mode("append").parquet(src)
+        view_streams.stream_leaderboard(stream_parquet(spark, src, VIEW_SNAPSHOTS), out, ck, 3, "10 minutes", "5 minutes")
+    streamed = sorted(tuple(r) for r in spark.read.parquet(out).select(*view_streams.BOARD_COLUMNS).collect())
+    last = max(r[7] for r in rows)
+    metrics = window_metrics(spark.createDataFrame(rows, VIEW_SNAPSHOTS), "10 minutes", "5 minutes")
+    batch = ranking.leaderboard(metrics.where(F.col("window_end_ms") <= last))
+    assert streamed == sorted(tuple(r) for r in batch.collect())
+    assert HOUR_WINDOW == ("1 hour", "30 minutes")

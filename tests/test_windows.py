@@ -110,3 +110,17 @@ def test_select_videos_by_ids_or_list(spark):
     by_list = select_videos(df, listed, "live")
     assert sorted(by_ids.collect()) == sorted(by_list.collect())
     assert by_ids.count() == 2
+
+
+def test_replay_pages_and_latest_series(spark):
+    from vidpulse.operators.comparison import latest_windows, metric_series, replay_pages
+    rows = [(1, 600 * k, 10 * k) for k in range(1, 15)]
+    metrics = window_metrics(snapshots(spark, rows), "10 minutes", "10 minutes")
+    pages = sorted((r.window_end_ms // 1000, r.page) for r in replay_pages(metrics, 10).collect())
+    assert [p for _, p in pages] == [1] * 10 + [2, 3, 4, 5]
+    assert sorted(r.window_end_ms // 1000 for r in latest_windows(metrics, 3).collect()) == [7800, 8400, 9000]
+    series = metric_series(metrics, "total_views", 3).collect()[0]
+    assert series.labels == ["10:10", "10:20", "10:30"]
+    assert series.vals == [120, 130, 140]
+    few = replay_pages(window_metrics(snapshots(spark, rows[:4]), "10 minutes", "10 minutes"), 10)
+    assert {r.page for r in few.collect()} == {1}
