@@ -1,5 +1,7 @@
 """Text layouts: writing lines and reading them back gives the same rows."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from vidpulse.functions import plain_decimal_text
@@ -75,7 +77,9 @@ def test_hourly_profile_outputs_replace_and_sort(spark, tmp_path):
     back = sorted(tuple(r) for r in feeds.read_hourly_profile(spark, path).collect())
     assert back == sorted((r.day_type, r.hour_label, r.n_comments) for r in profile.collect())
     assert sum(r[2] for r in back) == 3
-    workday = [r.value for r in spark.read.text(path + "/day_type=workday").collect()]
+    runs = sorted(name for name in os.listdir(path) if name.startswith("run="))
+    assert len(runs) == 2
+    workday = [r.value for r in spark.read.text(f"{path}/{runs[-1]}/day_type=workday").collect()]
     assert workday == sorted(workday)
 
 

@@ -10,6 +10,7 @@ from vidpulse.sources.tables import stream_parquet
 from vidpulse.streaming import comments as comment_streams
 from vidpulse.streaming import ingest as ingest_streams
 from vidpulse.streaming import views as view_streams
+from vidpulse.streaming.runner import read_latest_batch
 
 
 def snapshot_rows():
@@ -45,7 +46,8 @@ def test_hourly_profile_stream_restart_does_not_double_count(spark, tmp_path):
     for i in range(2):
         spark.createDataFrame(rows[i * 15:(i + 1) * 15], BULLET_COMMENTS).coalesce(1).write.mode("append").parquet(src)
         comment_streams.stream_hourly_profile(stream_parquet(spark, src, BULLET_COMMENTS), out, ck)
-    total = spark.read.parquet(out).agg(F.sum("n_comments")).collect()[0][0]
+    latest = read_latest_batch(spark, out, ["day_type", "hour_label", "n_comments"])
+    total = latest.agg(F.sum("n_comments")).collect()[0][0]
     assert total == 30
 
 

@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("name", choices=sorted(QUERIES))
     run.add_argument("tables_dir")
     run.add_argument("--show", type=int, default=20, help="rows to print")
-    run.add_argument("--out", help="write the result here as Parquet instead of printing it")
+    run.add_argument("--out", help="write the result here as Parquet (a new path) instead of printing it")
     run.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
 
@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = QUERIES[args.name](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

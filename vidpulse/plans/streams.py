@@ -23,7 +23,7 @@ from vidpulse.streaming import comments as comment_streams
 from vidpulse.streaming import feeds as serving
 from vidpulse.streaming import ingest as ingest_streams
 from vidpulse.streaming import views as view_streams
-from vidpulse.streaming.runner import drain, read_output, write_batch
+from vidpulse.streaming.runner import drain, read_latest_batch, read_output, write_batch
 
 TIMELINE_LIST = "timeline"
 TIMELINE_COLUMNS = comment_streams.TIMELINE_COLUMNS
@@ -125,7 +125,7 @@ def stream_hourly_profile(spark: SparkSession, tables_dir: str, tz: str = DEFAUL
     out = scratch_dir(spark, "stream_hourly_profile")
     comment_streams.stream_hourly_profile(stream_table(spark, tables_dir, "bullet_comments"),
                                           out + "/profile", out + "/checkpoint", tz)
-    return spark.read.parquet(out + "/profile")
+    return read_latest_batch(spark, out + "/profile", ["day_type", "hour_label", "n_comments"])
 
 
 def stream_snapshot_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ parse the same layouts back into typed rows.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,19 +131,24 @@ def read_metric_feeds(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_hourly_profile(profile: DataFrame, path: str) -> None:
-    """Replace the hourly profile outputs: one folder per day type of 'HH:00,count' lines by hour.
+    """Write the hourly profile outputs: one folder per day type of 'HH:00,count' lines by hour.
 
-    Each day type has at most 24 rows, so it is written by one task in hour
-    order.
+    Each write is a new run folder (``run=<nanoseconds>``) holding both day
+    types; readers take the newest run, so a new write replaces the earlier
+    profile for every reader without deleting anything. Each day type has at
+    most 24 rows, so it is written by one task in hour order.
     """
+    run = time.time_ns()
     (profile.repartition("day_type").sortWithinPartitions("day_type", "hour_label")
-     .select("day_type", F.concat_ws(",", "hour_label", F.col("n_comments").cast("string")).alias("line"))
-     .write.mode("overwrite").option("lineSep", LINE_SEP).partitionBy("day_type").text(path))
+     .select(F.lit(run).alias("run"), "day_type",
+             F.concat_ws(",", "hour_label", F.col("n_comments").cast("string")).alias("line"))
+     .write.mode("append").option("lineSep", LINE_SEP).partitionBy("run", "day_type").text(path))
 
 
 def read_hourly_profile(spark: SparkSession, path: str) -> DataFrame:
-    """The hourly profile outputs back as (day_type, hour_label, n_comments)."""
-    lines = spark.read.option("lineSep", LINE_SEP).text(path)
+    """The newest hourly profile outputs as (day_type, hour_label, n_comments)."""
+    runs = spark.read.option("lineSep", LINE_SEP).text(path)
+    lines = runs.join(runs.agg(F.max("run").alias("run")), "run", "left_semi")
     parts = F.split(F.col("value"), ",")
     return lines.select(F.col("day_type").cast("string").alias("day_type"),
                         F.get(parts, 0).alias("hour_label"),

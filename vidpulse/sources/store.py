@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table and return the table as read back.
 
+    By default the path must not exist yet; ``mode="append"`` adds to it.
+    Nothing already stored is ever replaced.
+
     Reading back cuts the lineage: later steps restart from the written
     files, not from the whole plan, when an executor is lost.
     """

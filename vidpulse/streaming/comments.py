@@ -47,13 +47,14 @@ def stream_hourly_profile(comments: DataFrame, out: str, checkpoint: str, tz: st
     """Keep the workday and weekend hourly counts current as comments arrive.
 
     The counts live in the stream's state (at most 48 groups); every
-    micro-batch replaces the result table with the full, updated profile, and
-    a restart resumes the counts from the checkpoint without counting twice.
+    micro-batch writes the full, updated profile under its batch id and
+    readers take the newest batch (``read_latest_batch``), and a restart
+    resumes the counts from the checkpoint without counting twice.
     """
     counts = (ops.tag_calendar(comments.select("posted_s"), tz)
               .groupBy("day_type", "hour_label").agg(F.count(F.lit(1)).alias("n_comments")))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        write_batch(batch, out, batch_id)
 
     drain(counts.writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint)

@@ -64,3 +64,9 @@ def write_text_batch(lines: DataFrame, path: str, batch_id: int) -> None:
     (lines.select(F.lit(batch_id).cast("bigint").alias(BATCH), "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
      .partitionBy(BATCH).text(path))
+
+
+def read_latest_batch(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The rows of the newest batch written by ``write_batch`` (for tables rewritten whole each batch)."""
+    df = spark.read.parquet(path)
+    return df.join(df.agg(F.max(BATCH).alias(BATCH)), BATCH, "left_semi").select(*columns)
