@@ -40,9 +40,10 @@ def hour_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def view_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shared metrics table: written once, read by the rankings and reports.
+    """Highest counter, growth, ratio and percent per video and hour window, written as a table.
 
-    The table is clustered by window end so that readers asking for recent
+    The rankings and reports are projections of the same aggregate. The
+    table is clustered by window end so that readers asking for recent
     windows skip the other row groups.
     """
     metrics = hour_metrics(spark, tables_dir).sortWithinPartitions("window_end_ms", "video_id")
