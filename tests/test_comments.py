@@ -65,3 +65,9 @@ def test_lookup_never_drops_or_multiplies_comments(spark):
     rows = [(1, 1.0, "a", 0), (1, 1.0, "a", 0), (9, 2.0, "b", 0)]
     out = ops.with_duration(comments(spark, rows), dim(spark, [(1, "t", "o", 0, 100)])).collect()
     assert sorted((r.video_id, r.duration_s) for r in out) == [(1, 100), (1, 100), (9, None)]
+
+
+def test_posting_times_outside_the_calendar_are_counted_without_a_local_hour(spark):
+    df = comments(spark, [(1, 0.0, "a", 233333333333333), (1, 0.0, "b", 1578067199)])
+    got = sorted(((r.day_type or ""), (r.hour_label or ""), r.n_comments) for r in ops.hourly_profile(df).collect())
+    assert got == [("", "", 1), ("workday", "23:00", 1)]

@@ -124,3 +124,18 @@ def test_replay_pages_and_latest_series(spark):
     assert series.vals == [120, 130, 140]
     few = replay_pages(window_metrics(snapshots(spark, rows[:4]), "10 minutes", "10 minutes"), 10)
     assert {r.page for r in few.collect()} == {1}
+
+
+def test_times_outside_the_calendar_and_overflowing_growth_do_not_stop_a_job(spark):
+    rows = [(1, None, None, 9223372036854775807, None, None, None, 1200000),
+            (1, None, None, -9223372036854775807, None, None, None, 1210000),
+            (2, None, None, 5, None, None, None, 9223372036854775807),
+            (2, None, None, 6, None, None, None, -9223372036854775807),
+            (3, None, None, 7, None, None, None, 1200000)]
+    df = spark.createDataFrame(rows, VIEW_SNAPSHOTS)
+    got = {(r.video_id, r.window_end_ms): r.growth for r in window_metrics(df, *LIVE_WINDOW).collect()}
+    assert got[(1, 1260000)] is None
+    assert got[(3, 1260000)] == 0
+    assert all(v != 2 for v, _ in got)
+    from vidpulse.operators.windows import daily_metrics
+    assert {r.video_id for r in daily_metrics(df, "Asia/Shanghai").collect()} == {1, 3}

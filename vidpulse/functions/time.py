@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 # The zone the tracked site's audience lives in (UTC+8, no daylight saving).
 DEFAULT_TZ = "Asia/Shanghai"
 
+# Spark's timestamp range, 0001-01-01 00:00:00 to 9999-12-31 23:59:59.999 UTC,
+# in epoch seconds and milliseconds. Log fields may hold any 64-bit value;
+# times outside this range cannot be placed on a calendar or in a window.
+MIN_EPOCH_S, MAX_EPOCH_S = -62135596800, 253402300799
+MIN_EPOCH_MS, MAX_EPOCH_MS = MIN_EPOCH_S * 1000, MAX_EPOCH_S * 1000 + 999
+
+
+def in_time_range(epoch: Column, unit: str = "ms") -> Column:
+    """Whether an epoch value (``unit`` 'ms' or 's') lies in Spark's timestamp range."""
+    low, high = (MIN_EPOCH_MS, MAX_EPOCH_MS) if unit == "ms" else (MIN_EPOCH_S, MAX_EPOCH_S)
+    return epoch.between(low, high)
+
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -21,23 +33,26 @@ def _utc_ntz(unit: str, amount: Column) -> Column:
 
 
 def local_from_seconds(epoch_s: Column, tz: str = DEFAULT_TZ) -> Column:
-    """Local wall-clock time (TIMESTAMP_NTZ) of an epoch-seconds value."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), _utc_ntz("SECOND", epoch_s))
+    """Local wall-clock time (TIMESTAMP_NTZ) of an epoch-seconds value; NULL outside the timestamp range."""
+    return F.when(in_time_range(epoch_s, "s"),
+                  F.convert_timezone(F.lit("UTC"), F.lit(tz), _utc_ntz("SECOND", epoch_s)))
 
 
 def local_from_millis(epoch_ms: Column, tz: str = DEFAULT_TZ) -> Column:
-    """Local wall-clock time (TIMESTAMP_NTZ) of an epoch-milliseconds value."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), _utc_ntz("MILLISECOND", epoch_ms))
+    """Local wall-clock time (TIMESTAMP_NTZ) of an epoch-milliseconds value; NULL outside the timestamp range."""
+    return F.when(in_time_range(epoch_ms, "ms"),
+                  F.convert_timezone(F.lit("UTC"), F.lit(tz), _utc_ntz("MILLISECOND", epoch_ms)))
 
 
 def hour_label(local: Column) -> Column:
-    """'HH:00' of a local wall-clock time."""
-    return F.format_string("%02d:00", F.hour(local))
+    """'HH:00' of a local wall-clock time; NULL for NULL."""
+    return F.when(local.isNotNull(), F.format_string("%02d:00", F.hour(local)))
 
 
 def day_type(local: Column) -> Column:
-    """'weekend' for a local Saturday or Sunday, else 'workday' (holidays are not looked up)."""
-    return F.when(F.dayofweek(local).isin(1, 7), F.lit("weekend")).otherwise(F.lit("workday"))
+    """'weekend' for a local Saturday or Sunday, else 'workday' (holidays are not looked up); NULL for NULL."""
+    weekday = F.dayofweek(local)
+    return F.when(weekday.isin(1, 7), F.lit("weekend")).when(weekday.isNotNull(), F.lit("workday"))
 
 
 def local_datetime_text(local: Column) -> Column:
@@ -46,5 +61,5 @@ def local_datetime_text(local: Column) -> Column:
 
 
 def local_clock(local: Column) -> Column:
-    """'HH:mm' of a local wall-clock time."""
-    return F.format_string("%02d:%02d", F.hour(local), F.minute(local))
+    """'HH:mm' of a local wall-clock time; NULL for NULL."""
+    return F.when(local.isNotNull(), F.format_string("%02d:%02d", F.hour(local), F.minute(local)))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse.functions import local_from_millis, round2
+from vidpulse.functions.time import in_time_range
 
 EVENT_TIME = "event_time"
 
@@ -28,9 +29,12 @@ def with_event_time(rows: DataFrame, delay: str | None = None, ts_ms: str = "ts_
 
     On a stream the watermark is the largest event time seen minus ``delay``;
     a window is final (and emitted once) when its end is at or before it, and
-    rows for windows that are already final are dropped.
+    rows for windows that are already final are dropped. Rows whose time lies
+    outside Spark's timestamp range cannot be placed in a window and are left
+    out.
     """
-    out = rows.withColumn(EVENT_TIME, F.timestamp_millis(F.col(ts_ms)))
+    out = (rows.where(in_time_range(F.col(ts_ms), "ms"))
+           .withColumn(EVENT_TIME, F.timestamp_millis(F.col(ts_ms))))
     if delay is not None:
         out = out.withWatermark(EVENT_TIME, delay)
     return out
@@ -70,7 +74,7 @@ def metrics_from_extremes(extremes: DataFrame, keys: tuple[str, ...] = ("video_i
     decimals.
     """
     total = F.col("total_views")
-    growth = total - F.col("lowest_views")
+    growth = F.try_subtract(total, F.col("lowest_views"))
     ratio = growth_ratio(total, growth)
     return extremes.select(
         F.unix_millis(F.col("window.start")).alias("window_start_ms"),
@@ -97,11 +101,11 @@ def window_metrics(snapshots: DataFrame, size: str = HOUR_WINDOW[0], slide: str
 def daily_metrics(snapshots: DataFrame, tz: str, value: str = "views") -> DataFrame:
     """Highest counter and growth per video and local calendar day (a tumbling day window)."""
     day = F.to_date(local_from_millis(F.col("ts_ms"), tz))
-    return (snapshots.where(F.col(value).isNotNull())
+    return (snapshots.where(F.col(value).isNotNull() & in_time_range(F.col("ts_ms"), "ms"))
             .groupBy("video_id", day.alias("day"))
             .agg(F.max(value).alias("total_views"), F.min(value).alias("lowest_views"))
             .select("video_id", "day", "total_views",
-                    (F.col("total_views") - F.col("lowest_views")).alias("growth")))
+                    F.try_subtract(F.col("total_views"), F.col("lowest_views")).alias("growth")))
 
 
 def comments_beside_growth(comments: DataFrame, snapshots: DataFrame, size: str = HOUR_WINDOW[0],
@@ -113,11 +117,12 @@ def comments_beside_growth(comments: DataFrame, snapshots: DataFrame, size: str
     own. Columns: window_end_ms, video_id, n_comments, total_views, growth
     (the last two NULL where the video has no counter in the window).
     """
-    posted = comments.select("video_id", F.timestamp_seconds(F.col("posted_s")).alias(EVENT_TIME))
+    posted = (comments.where(in_time_range(F.col("posted_s"), "s"))
+              .select("video_id", F.timestamp_seconds(F.col("posted_s")).alias(EVENT_TIME)))
     counts = (posted.groupBy(F.window(EVENT_TIME, size, slide).alias("window"), "video_id")
               .agg(F.count(F.lit(1)).alias("n_comments")))
     extremes = window_extremes(snapshots, size, slide)
     joined = counts.join(extremes, ["window", "video_id"], "left")
     return joined.select(
         F.unix_millis(F.col("window.end")).alias("window_end_ms"), "video_id", "n_comments",
-        "total_views", (F.col("total_views") - F.col("lowest_views")).alias("growth"))
+        "total_views", F.try_subtract(F.col("total_views"), F.col("lowest_views")).alias("growth"))
