@@ -91,3 +91,8 @@ def test_append_log_and_load_results_by_layout(spark, tmp_path):
     assert feeds.load_results(spark, str(tmp_path / "t"), "timeline").collect() == timeline.collect()
     feeds.append_log(comments, str(tmp_path / "c"), "comments")
     assert [r.line for r in feeds.read_lines(spark, str(tmp_path / "c")).collect()] == ["1,29.0,x,y,5"]
+
+
+def test_malformed_feed_lines_read_as_no_rows(spark):
+    lines = spark.createDataFrame([("views", "1,2"), ("views", "")], "feed string, line string")
+    assert feeds.parse_metric_feeds(lines).count() == 0

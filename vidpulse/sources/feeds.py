@@ -113,8 +113,9 @@ def write_metric_feeds(lines: DataFrame, path: str, batch_id: int) -> None:
 def parse_metric_feeds(lines: DataFrame) -> DataFrame:
     """Feed lines back to one row per video, window and feed; 'NaN' reads as NULL."""
     fields = F.split(F.col("line"), ",")
-    n = F.size(fields) / 3
-    triples = F.transform(F.sequence(F.lit(0), (n - 1).cast("int")), lambda i: F.struct(
+    n = F.floor(F.size(fields) / 3).cast("int")
+    starts = F.when(n >= 1, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    triples = F.transform(starts, lambda i: F.struct(
         F.get(fields, i * 3).try_cast("bigint").alias("video_id"),
         F.get(fields, i * 3 + 1).alias("value"),
         F.get(fields, i * 3 + 2).try_cast("bigint").alias("window_end_ms")))
