@@ -139,3 +139,10 @@ def test_times_outside_the_calendar_and_overflowing_growth_do_not_stop_a_job(spa
     assert all(v != 2 for v, _ in got)
     from vidpulse.operators.windows import daily_metrics
     assert {r.video_id for r in daily_metrics(df, "Asia/Shanghai").collect()} == {1, 3}
+
+
+def test_numbering_in_order_across_buckets(spark):
+    from vidpulse.operators.comparison import number_in_order
+    values = spark.createDataFrame([(v,) for v in [5, 1, 99, 42, 7, 100, 250, 3]], "x long")
+    got = sorted((r.x, r.n) for r in number_in_order(values, "x", 10).collect())
+    assert got == [(1, 1), (3, 2), (5, 3), (7, 4), (42, 5), (99, 6), (100, 7), (250, 8)]

@@ -49,16 +49,36 @@ def latest_windows(metrics: DataFrame, n: int = 10) -> DataFrame:
     return metrics.join(F.broadcast(ends), "window_end_ms", "left_semi")
 
 
+def number_in_order(values: DataFrame, column: str, bucket_width: int) -> DataFrame:
+    """Number distinct values 1, 2, ... in ascending order without a single-task sort.
+
+    Values are numbered within buckets of ``bucket_width`` (a window per
+    bucket, spread over tasks); each bucket is then offset by the running
+    total of the bucket sizes before it, a running sum over one small row
+    per bucket.
+    """
+    bucketed = values.withColumn("_bucket", F.floor(F.col(column) / F.lit(bucket_width)))
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(column))
+    return (bucketed.withColumn("_n", within).join(offsets, "_bucket")
+            .select(*values.columns, (F.col("_n") + F.col("_offset")).alias("n")))
+
+
+DAY_MS = 86_400_000
+
+
 def replay_pages(metrics: DataFrame, first_page: int = 10) -> DataFrame:
     """Number every row with the page that serves it when history is replayed oldest first.
 
     Page 1 holds the ``first_page`` oldest window ends, each later page the
-    next single window end. Only the distinct window ends (one per slide of
-    the covered time span, independent of data volume) are numbered in one
-    ordered pass; rows get their page by a join on the window end.
+    next single window end. The distinct window ends are numbered in order
+    per day (``number_in_order``) and rows get their page by a join on the
+    window end.
     """
     ends = metrics.select("window_end_ms").distinct()
-    numbered = ends.withColumn("n", F.row_number().over(Window.orderBy("window_end_ms")))
+    numbered = number_in_order(ends, "window_end_ms", DAY_MS)
     pages = numbered.select("window_end_ms",
                             F.greatest(F.col("n") - F.lit(first_page - 1), F.lit(1)).cast("int").alias("page"))
     return metrics.join(pages, "window_end_ms")
