@@ -34,10 +34,11 @@ def stream_comment_timeline(comments: DataFrame, watchlist: DataFrame, list_name
         # Only the listed videos' dimension rows take part: a short list, so
         # the lookup is broadcast instead of shuffling the whole dimension.
         dim = select_videos(read_dim(), watchlist, list_name)
-        timeline = ops.comment_timeline(batch, dim).select(*TIMELINE_COLUMNS)
+        timeline = ops.comment_timeline(batch, dim).select(*TIMELINE_COLUMNS).persist()
         write_batch(timeline, out, batch_id)
         if lines_out is not None:
             write_text_batch(feeds.timeline_lines(timeline), lines_out, batch_id)
+        timeline.unpersist()
 
     writer = watched_rows.writeStream.foreachBatch(per_batch).trigger(processingTime=every)
     drain(writer, checkpoint, available_now=not until_drained)

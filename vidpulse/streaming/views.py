@@ -61,11 +61,15 @@ def stream_comparison(snapshots: DataFrame, watchlist: DataFrame, list_name: str
     metrics = closed_window_metrics(rows, size, slide, keys=keys)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        grid = comparison.side_by_side(batch, listed)
+        # The closed windows feed several outputs; keep them instead of
+        # running the windowed aggregate once per output.
+        closed = batch.persist()
+        grid = comparison.side_by_side(closed, listed)
         write_batch(grid.select(*COMPARISON_COLUMNS), out, batch_id)
         if feeds_out is not None:
-            present = batch.where(F.col("total_views").isNotNull())
+            present = closed.where(F.col("total_views").isNotNull())
             feeds.write_metric_feeds(feeds.metric_feed_lines(present), feeds_out, batch_id)
+        closed.unpersist()
 
     drain(metrics.writeStream.outputMode("append").foreachBatch(per_batch), checkpoint)
 
