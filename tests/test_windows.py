@@ -146,3 +146,11 @@ def test_numbering_in_order_across_buckets(spark):
     values = spark.createDataFrame([(v,) for v in [5, 1, 99, 42, 7, 100, 250, 3]], "x long")
     got = sorted((r.x, r.n) for r in number_in_order(values, "x", 10).collect())
     assert got == [(1, 1), (3, 2), (5, 3), (7, 4), (42, 5), (99, 6), (100, 7), (250, 8)]
+
+
+def test_replay_resumes_after_the_last_served_window(spark):
+    from vidpulse.operators.comparison import replay_pages
+    rows = [(1, 600 * k, 10 * k) for k in range(1, 15)]
+    metrics = window_metrics(snapshots(spark, rows), "10 minutes", "10 minutes")
+    got = sorted((r.window_end_ms // 1000, r.page) for r in replay_pages(metrics, 2, after=6000 * 1000).collect())
+    assert got == [(6600, 1), (7200, 1), (7800, 2), (8400, 3), (9000, 4)]

@@ -69,14 +69,17 @@ def number_in_order(values: DataFrame, column: str, bucket_width: int) -> DataFr
 DAY_MS = 86_400_000
 
 
-def replay_pages(metrics: DataFrame, first_page: int = 10) -> DataFrame:
+def replay_pages(metrics: DataFrame, first_page: int = 10, after: int | None = None) -> DataFrame:
     """Number every row with the page that serves it when history is replayed oldest first.
 
     Page 1 holds the ``first_page`` oldest window ends, each later page the
-    next single window end. The distinct window ends are numbered in order
-    per day (``number_in_order``) and rows get their page by a join on the
-    window end.
+    next single window end. With ``after`` (the last window end already
+    served) paging starts strictly after it. The distinct window ends are
+    numbered in order per day (``number_in_order``) and rows get their page
+    by a join on the window end.
     """
+    if after is not None:
+        metrics = metrics.where(F.col("window_end_ms") > F.lit(after))
     ends = metrics.select("window_end_ms").distinct()
     numbered = number_in_order(ends, "window_end_ms", DAY_MS)
     pages = numbered.select("window_end_ms",

@@ -37,15 +37,21 @@ def keep_first_poll(elements: DataFrame, identity: list[str]) -> DataFrame:
     return elements.join(firsts, keys, "left_semi")
 
 
-def new_comments(elements: DataFrame) -> DataFrame:
+def new_comments(elements: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Comments no earlier poll of the same video returned, with all copies from their first poll.
 
     ``elements`` holds one row per comment element of a poll: fetch_id, idx,
     fetched_ms and the identity columns (video_id, offset_s, content,
-    posted_s). Offsets compare as numbers, text exactly, NULLs as equal.
+    posted_s). Offsets compare as numbers, text exactly, NULLs as equal. With
+    ``existing`` (a stored comment log from earlier ingests), comments it
+    already holds are not new either.
     """
-    return (keep_first_poll(elements, IDENTITY)
+    kept = (keep_first_poll(elements, IDENTITY)
             .select("fetch_id", "idx", "video_id", "offset_s", "content", "posted_s"))
+    if existing is None:
+        return kept
+    seen = existing.select(*IDENTITY).distinct()
+    return kept.join(seen, _null_safe_keys(kept, seen, IDENTITY), "left_anti")
 
 
 def fingerprint(columns: list[str], bits: int = 64):
