@@ -15,7 +15,7 @@ def test_same_rows_in_a_daylight_saving_session_zone(spark, sf001, name):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        assert_same_rows(catalog.QUERIES[name](spark, sf001), plans.reference_sql(name), sf001)
+        assert_same_rows(catalog.QUERIES[name](spark, sf001), plans.duckdb_statement(name), sf001)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
 

@@ -12,11 +12,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_statement(name: str) -> str | None:
     """The DuckDB statement for query ``name``, or None when it has none."""
     path = resources.files(__package__).joinpath(f"{name}.sql")
     return path.read_text(encoding="utf-8") if path.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_statement_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
