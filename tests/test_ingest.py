@@ -66,3 +66,19 @@ def test_serving_table_keeps_only_latest_windows(spark, tmp_path):
     assert ends == [w * 1000 for w in range(14, 24)]
     assert current.count() == 20
     assert current.where(F.col("total_views") != F.col("window_end_ms") / 1000).count() == 0
+
+
+def test_stream_ingest_judging_by_fingerprints_keeps_the_same_comments(spark, tmp_path):
+    videos, docs, dim = inputs(spark)
+    rows = videos.collect()
+    results = {}
+    for mode in (False, True):
+        src = str(tmp_path / f"src{mode}")
+        store, ck = str(tmp_path / f"store{mode}"), str(tmp_path / f"ck{mode}")
+        for row in rows:
+            spark.createDataFrame([row], VIDEO_RESPONSES).coalesce(1).write.mode("append").parquet(src)
+            ingest_streams.stream_response_ingest(stream_parquet(spark, src, VIDEO_RESPONSES), docs, dim, store, ck,
+                                                  seen_by_fingerprint=mode)
+        comments = ingest_streams.read_store(spark, store + "/comments")
+        results[mode] = sorted((r.fetch_id, r.idx, r.content) for r in comments.collect())
+    assert results[True] == results[False] == [(1, 1, "a"), (1, 2, "b"), (2, 3, "c")]

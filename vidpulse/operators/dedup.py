@@ -62,6 +62,11 @@ def fingerprint(columns: list[str], bits: int = 64):
     return h.bitwiseAND(F.lit((1 << bits) - 1))
 
 
+def comment_fingerprints(comments: DataFrame, bits: int = 64) -> DataFrame:
+    """The compact summary of comments: video id and a ``bits``-wide fingerprint per comment."""
+    return comments.select("video_id", fingerprint(["offset_s", "content", "posted_s"], bits).alias("fp"))
+
+
 def approximate_new_comments(elements: DataFrame, bits: int = 64) -> DataFrame:
     """New comments judged by a compact membership summary instead of the stored comments.
 

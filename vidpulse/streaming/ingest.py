@@ -47,7 +47,8 @@ def video_bucket(buckets: int = BUCKETS):
 
 
 def stream_response_ingest(video_responses: DataFrame, comment_responses: DataFrame, video_dim: DataFrame,
-                           store: str, checkpoint: str, buckets: int = BUCKETS) -> None:
+                           store: str, checkpoint: str, buckets: int = BUCKETS,
+                           seen_by_fingerprint: bool = False) -> None:
     """Ingest polls as they arrive: snapshots, unseen comments and unseen videos.
 
     ``video_responses`` is a stream; ``comment_responses`` (the documents of
@@ -66,6 +67,12 @@ def stream_response_ingest(video_responses: DataFrame, comment_responses: DataFr
       own videos (at most ``buckets`` values);
     * ``store/video_dim``: videos absent from the dimension and from earlier
       inserts, first poll wins.
+
+    With ``seen_by_fingerprint`` a batch judges "seen before" from
+    ``store/seen`` (video id and 64-bit fingerprint of every stored comment,
+    bucketed like the comments) instead of the stored text. That summary is a
+    fraction of the log's size; a fingerprint collision can only make a new
+    comment look seen, never let a repeat through.
     """
     spark = video_responses.sparkSession
     polls = video_responses.dropDuplicates(["fetch_id"])
@@ -77,14 +84,17 @@ def stream_response_ingest(video_responses: DataFrame, comment_responses: DataFr
         write_batch(rsp.reply_rejects(parsed), f"{store}/rejects", batch_id)
 
         elements = rsp.poll_elements(parsed, comment_responses).withColumn("bucket", video_bucket(buckets)).persist()
-        comments = dedup.new_comments(elements).withColumn("bucket", video_bucket(buckets))
-        stored = read_batches(spark, f"{store}/comments", before=batch_id)
-        if stored is not None:
-            touched = [r.bucket for r in elements.select("bucket").distinct().collect()]
-            seen = stored.where(F.col("bucket").isin(touched)).select("bucket", *COMMENT_COLUMNS).distinct()
-            keys = [comments[c].eqNullSafe(seen[c]) for c in COMMENT_COLUMNS] + [comments["bucket"] == seen["bucket"]]
-            comments = comments.join(seen, keys, "left_anti")
+        touched = [r.bucket for r in elements.select("bucket").distinct().collect()]
+        if seen_by_fingerprint:
+            comments = _unseen_by_fingerprint(spark, elements, f"{store}/seen", batch_id, touched, buckets)
+        else:
+            comments = _unseen_by_text(spark, elements, f"{store}/comments", batch_id, touched, buckets)
+        comments = comments.persist()
         write_batch(comments, f"{store}/comments", batch_id, partition_by=["bucket"])
+        if seen_by_fingerprint:
+            summary = dedup.comment_fingerprints(comments).withColumn("bucket", video_bucket(buckets)).distinct()
+            write_batch(summary, f"{store}/seen", batch_id, partition_by=["bucket"])
+        comments.unpersist()
 
         known = video_dim.select("video_id")
         inserted = read_batches(spark, f"{store}/video_dim", before=batch_id)
@@ -98,6 +108,30 @@ def stream_response_ingest(video_responses: DataFrame, comment_responses: DataFr
     drain(polls.writeStream.foreachBatch(per_batch), checkpoint)
 
 
+def _unseen_by_text(spark: SparkSession, elements: DataFrame, comments_path: str, batch_id: int,
+                    touched: list[int], buckets: int) -> DataFrame:
+    """New comments of a batch, judged against the stored comments of the touched buckets."""
+    comments = dedup.new_comments(elements).withColumn("bucket", video_bucket(buckets))
+    stored = read_batches(spark, comments_path, before=batch_id)
+    if stored is None:
+        return comments
+    seen = stored.where(F.col("bucket").isin(touched)).select("bucket", *COMMENT_COLUMNS).distinct()
+    keys = [comments[c].eqNullSafe(seen[c]) for c in COMMENT_COLUMNS] + [comments["bucket"] == seen["bucket"]]
+    return comments.join(seen, keys, "left_anti")
+
+
+def _unseen_by_fingerprint(spark: SparkSession, elements: DataFrame, seen_path: str, batch_id: int,
+                           touched: list[int], buckets: int) -> DataFrame:
+    """New comments of a batch, judged against stored fingerprints of the touched buckets."""
+    comments = dedup.approximate_new_comments(elements).withColumn("bucket", video_bucket(buckets))
+    stored = read_batches(spark, seen_path, before=batch_id)
+    if stored is None:
+        return comments
+    seen = stored.where(F.col("bucket").isin(touched)).select("bucket", "video_id", "fp").distinct()
+    with_fp = comments.withColumn("fp", dedup.fingerprint(["offset_s", "content", "posted_s"]))
+    return with_fp.join(seen, ["bucket", "video_id", "fp"], "left_anti").drop("fp")
+
+
 def read_snapshots(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/snapshots").select(*SNAPSHOT_COLUMNS)
 
