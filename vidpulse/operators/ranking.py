@@ -18,9 +18,10 @@ from vidpulse.functions import DEFAULT_TZ, local_datetime_text, local_from_milli
 METRICS = {"views": "total_views", "growth": "growth", "ratio": "growth_ratio"}
 
 
-def top_by(metrics: DataFrame, column: str, n: int = 3, per: str = "window_end_ms") -> DataFrame:
-    """Rows ranked 1..n per ``per`` by ``column`` descending, NULLs last, ties by smaller video_id."""
-    order = Window.partitionBy(per).orderBy(F.col(column).desc_nulls_last(), F.col("video_id").asc())
+def top_by(metrics: DataFrame, column: str, n: int = 3, per: str = "window_end_ms",
+           tie: str = "video_id") -> DataFrame:
+    """Rows ranked 1..n per ``per`` by ``column`` descending, NULLs last, ties by the smaller ``tie``."""
+    order = Window.partitionBy(per).orderBy(F.col(column).desc_nulls_last(), F.col(tie).asc())
     return (metrics.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= n))
 
@@ -38,6 +39,17 @@ def top_by_growth_ratio(metrics: DataFrame, n: int = 3) -> DataFrame:
     return top_by(metrics, "growth_ratio", n)
 
 
+def owner_growth(metrics: DataFrame, video_dim: DataFrame) -> DataFrame:
+    """Summed view growth and number of videos per window and owner.
+
+    Videos without a dimension row have no known owner and are left out.
+    The lookup joins one row per video and window to the dimension.
+    """
+    owned = metrics.join(video_dim.select("video_id", "owner"), "video_id")
+    return (owned.groupBy("window_end_ms", "owner")
+            .agg(F.sum("growth").alias("growth"), F.count(F.lit(1)).alias("n_videos")))
+
+
 def leaderboard(metrics: DataFrame, n: int = 3) -> DataFrame:
     """Top n per window for each of the three metrics, in one shuffle.
 

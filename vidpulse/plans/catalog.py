@@ -14,6 +14,7 @@ QUERIES = {
     "top_by_growth_ratio": views.top_by_growth_ratio,
     "leaderboard_report": views.leaderboard_report,
     "leaderboard_with_titles": views.leaderboard_with_titles,
+    "owner_growth_leaderboard": views.owner_growth_leaderboard,
     "latest_windows": views.latest_windows,
     "daily_video_growth": views.daily_video_growth,
     "dedup_snapshots": views.dedup_snapshots,

@@ -95,6 +95,13 @@ def leaderboard_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("window_end_ms", "rank", "video_id", "growth", "title", "owner"))
 
 
+def owner_growth_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top three owners per hour window by the summed view growth of their videos."""
+    owners = ranking.owner_growth(hour_metrics(spark, tables_dir), read_table(spark, tables_dir, "video_dim"))
+    return (ranking.top_by(owners, "growth", 3, tie="owner")
+            .select("window_end_ms", "rank", "owner", "growth", "n_videos"))
+
+
 def leaderboard_report(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """One printable report per hour window, appended to a text output in window order."""
     reports = ranking.leaderboard_report(ranking.leaderboard(hour_metrics(spark, tables_dir)), tz)
