@@ -71,3 +71,10 @@ def test_posting_times_outside_the_calendar_are_counted_without_a_local_hour(spa
     df = comments(spark, [(1, 0.0, "a", 233333333333333), (1, 0.0, "b", 1578067199)])
     got = sorted(((r.day_type or ""), (r.hour_label or ""), r.n_comments) for r in ops.hourly_profile(df).collect())
     assert got == [("", "", 1), ("workday", "23:00", 1)]
+
+
+def test_band_parameters(spark):
+    rows = [(1, 0.0, "x" * n, 0) for n in (0, 9, 10, 19, 20, 21)]
+    timeline = ops.label_timeline(ops.comment_timeline(comments(spark, rows), dim(spark, [])), max_len=20, bands=2)
+    assert sorted((r.content_len, r.band) for r in timeline.collect()) == [
+        (0, 1), (9, 1), (10, 2), (19, 2), (20, 2), (21, None)]

@@ -86,3 +86,11 @@ def test_strict_mode_stops_on_rejected_lines(spark, tmp_path):
     good, _ = logs.write_with_quarantine(logs.parse_stat_lines(lines(spark, ["1,2,3,4,5,6,7,8"])),
                                          str(tmp_path / "u"), list(logs.SNAPSHOT_COLUMNS), strict=True)
     assert good.count() == 1
+
+
+def test_seed_list_from_a_text_file(spark, tmp_path):
+    path = tmp_path / "urls.txt"
+    path.write_text(" https://example.com/video/av12\n\n\tAV9\nhttps://example.com/av34?x=av5\n", encoding="utf-8")
+    parsed = logs.parse_seeds(logs.read_seed_file(spark, str(path)))
+    assert sorted(r.video_id for r in logs.seeds(parsed).collect()) == [12, 34]
+    assert [r.url for r in logs.rejected(parsed, ("url", "reason")).collect()] == ["AV9"]

@@ -71,17 +71,17 @@ def comment_timeline(comments: DataFrame, video_dim: DataFrame) -> DataFrame:
     )
 
 
-def label_timeline(timeline: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Add the length band (1-5 over 0-40, NULL above) and the local posting time text."""
+def label_timeline(timeline: DataFrame, tz: str = DEFAULT_TZ, max_len: int = 40, bands: int = 5) -> DataFrame:
+    """Add the length band (1..bands over 0..max_len, NULL above) and the local posting time text."""
     return timeline.withColumns({
-        "band": length_band(F.col("content_len")),
+        "band": length_band(F.col("content_len"), max_len, bands),
         "posted_local": local_datetime_text(local_from_seconds(F.col("posted_s"), tz)),
     })
 
 
-def length_band_counts(comments: DataFrame) -> DataFrame:
-    """Comments per video and length band (NULL band for texts longer than 40 code units)."""
-    band = length_band(utf16_length(F.col("content")))
+def length_band_counts(comments: DataFrame, max_len: int = 40, bands: int = 5) -> DataFrame:
+    """Comments per video and length band (NULL band for texts longer than ``max_len`` code units)."""
+    band = length_band(utf16_length(F.col("content")), max_len, bands)
     return (comments.select("video_id", band.alias("band"))
             .groupBy("video_id", "band").agg(F.count(F.lit(1)).alias("n_comments")))
 

@@ -8,7 +8,7 @@ both in one pass over the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.functions import decimal_or_null, long_or_null
@@ -120,3 +120,8 @@ def parse_seeds(urls: DataFrame) -> DataFrame:
 
 def seeds(parsed: DataFrame) -> DataFrame:
     return accepted(parsed, ["video_id", "url"])
+
+
+def read_seed_file(spark: SparkSession, path: str) -> DataFrame:
+    """A seed list kept as a text file (one address per line) as a ``url`` column."""
+    return spark.read.text(path).withColumnRenamed("value", "url")
