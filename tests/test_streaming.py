@@ -101,3 +101,27 @@ def test_stream_leaderboard_equals_batch_ranking_on_closed_windows(spark, tmp_pa
     batch = ranking.leaderboard(metrics.where(F.col("window_end_ms") <= last))
     assert streamed == sorted(tuple(r) for r in batch.collect())
     assert HOUR_WINDOW == ("1 hour", "30 minutes")
+
+
+def test_stream_comparison_equals_batch_grid_on_closed_windows(spark, tmp_path):
+    from vidpulse.operators.comparison import side_by_side
+    from vidpulse.operators.watchlist import watched
+    from vidpulse.operators.windows import metrics_from_extremes, window_extremes
+    rows = snapshot_rows()
+    watchlist = spark.createDataFrame([(1, "live"), (3, "live"), (42, "live"), (2, "other")],
+                                      "video_id long, list_name string")
+    src, out, ck, feeds_out = (str(tmp_path / p) for p in ("src", "out", "ck", "feeds"))
+    for i in range(2):
+        spark.createDataFrame(rows[i * 90:(i + 1) * 90], VIEW_SNAPSHOTS).coalesce(1).write.mode("append").parquet(src)
+        view_streams.stream_comparison(stream_parquet(spark, src, VIEW_SNAPSHOTS), watchlist, "live", out, ck,
+                                       feeds_out=feeds_out)
+    streamed = sorted(tuple(r) for r in spark.read.parquet(out).select(*view_streams.COMPARISON_COLUMNS).collect())
+    listed = watched(watchlist, "live")
+    kept = spark.createDataFrame(rows, VIEW_SNAPSHOTS).join(listed, "video_id")
+    last = max(r[7] for r in rows if r[0] in (1, 3, 42))
+    keys = ("list_name", "video_id")
+    metrics = metrics_from_extremes(window_extremes(kept, "5 minutes", "2 minutes", skip_nulls=False, keys=keys), keys)
+    batch = side_by_side(metrics.where(F.col("window_end_ms") <= last), listed)
+    assert streamed == sorted(tuple(r) for r in batch.select(*view_streams.COMPARISON_COLUMNS).collect())
+    assert {r.video_id for r in spark.read.parquet(out).collect()} == {1, 3, 42}
+    assert spark.read.text(feeds_out).count() > 0
