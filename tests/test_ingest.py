@@ -82,3 +82,14 @@ def test_stream_ingest_judging_by_fingerprints_keeps_the_same_comments(spark, tm
         comments = ingest_streams.read_store(spark, store + "/comments")
         results[mode] = sorted((r.fetch_id, r.idx, r.content) for r in comments.collect())
     assert results[True] == results[False] == [(1, 1, "a"), (1, 2, "b"), (2, 3, "c")]
+
+
+def test_stream_ingest_with_bounded_copy_delay(spark, tmp_path):
+    videos, docs, dim = inputs(spark)
+    src, store, ck = str(tmp_path / "src"), str(tmp_path / "store"), str(tmp_path / "ck")
+    rows = videos.collect()
+    for row in rows + rows[:1]:
+        spark.createDataFrame([row], VIDEO_RESPONSES).coalesce(1).write.mode("append").parquet(src)
+        ingest_streams.stream_response_ingest(stream_parquet(spark, src, VIDEO_RESPONSES), docs, dim, store, ck,
+                                              copies_within="1 hour")
+    assert sorted(r.ts_ms for r in ingest_streams.read_snapshots(spark, store).collect()) == [10, 20]

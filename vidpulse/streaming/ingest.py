@@ -48,7 +48,7 @@ def video_bucket(buckets: int = BUCKETS):
 
 def stream_response_ingest(video_responses: DataFrame, comment_responses: DataFrame, video_dim: DataFrame,
                            store: str, checkpoint: str, buckets: int = BUCKETS,
-                           seen_by_fingerprint: bool = False) -> None:
+                           seen_by_fingerprint: bool = False, copies_within: str | None = None) -> None:
     """Ingest polls as they arrive: snapshots, unseen comments and unseen videos.
 
     ``video_responses`` is a stream; ``comment_responses`` (the documents of
@@ -73,9 +73,20 @@ def stream_response_ingest(video_responses: DataFrame, comment_responses: DataFr
     bucketed like the comments) instead of the stored text. That summary is a
     fraction of the log's size; a fingerprint collision can only make a new
     comment look seen, never let a repeat through.
+
+    By default every fetch id ever seen stays in the stream's state, which is
+    exact whatever the delay between copies. With ``copies_within`` (for
+    example '1 day'), copies are expected within that much poll time of each
+    other and a fetch id leaves the state once the watermark passes it, which
+    bounds the state; a copy arriving later would be ingested again.
     """
     spark = video_responses.sparkSession
-    polls = video_responses.dropDuplicates(["fetch_id"])
+    if copies_within is None:
+        polls = video_responses.dropDuplicates(["fetch_id"])
+    else:
+        polls = (video_responses.withColumn("_polled", F.timestamp_millis(F.col("fetched_ms")))
+                 .withWatermark("_polled", copies_within)
+                 .dropDuplicatesWithinWatermark(["fetch_id"]).drop("_polled"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = rsp.parse_video_responses(batch).persist()
