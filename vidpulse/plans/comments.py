@@ -36,11 +36,9 @@ def hourly_comparison(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ
 
 
 def write_hourly_profile(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Write the two hourly profiles (replacing earlier ones) and read them back."""
+    """Write the two hourly profiles (a newer write replaces them for readers) and read them back."""
     out = scratch_dir(spark, "hourly_profile")
-    profile = ops.hourly_profile(_comments(spark, tables_dir), tz)
-    feeds.write_hourly_profile(profile, out)
-    feeds.write_hourly_profile(profile, out)
+    feeds.write_hourly_profile(ops.hourly_profile(_comments(spark, tables_dir), tz), out)
     return feeds.read_hourly_profile(spark, out)
 
 
