@@ -169,11 +169,12 @@ def _live_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_metric_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the live list's total, growth and percent feeds; return the lines of this batch."""
+    """Write the live list's total, growth and percent feeds; return the lines as written."""
     out = scratch_dir(spark, "metric_feeds")
-    lines = _live_feed_lines(spark, tables_dir)
-    feeds.write_metric_feeds(lines, out, batch_id=0)
-    return lines
+    feeds.write_metric_feeds(_live_feed_lines(spark, tables_dir), out, batch_id=0)
+    written = feeds.read_metric_feeds(spark, out)
+    window_end = F.get(F.split(F.col("line"), ","), 2).try_cast("bigint")
+    return written.select("feed", window_end.alias("window_end_ms"), "line")
 
 
 def load_metric_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
