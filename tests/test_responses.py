@@ -111,7 +111,8 @@ def test_comments_already_in_the_stored_log_are_not_new(spark):
     videos = spark.createDataFrame([(1, 7, 100, reply(7, 70))], VIDEO_RESPONSES)
     docs = spark.createDataFrame([(1, 70, doc(A, B))], BULLET_RESPONSES)
     elements = rsp.poll_elements(rsp.parse_video_responses(videos), docs)
-    stored = spark.createDataFrame([(7, 1.5, "A", 1000)], "video_id long, offset_s double, content string, posted_s long")
+    stored = spark.createDataFrame([(7, 1.5, "A", 1000)],
+                                   "video_id long, offset_s double, content string, posted_s long")
     assert [r.content for r in dedup.new_comments(elements, stored).collect()] == ["B"]
 
 

@@ -94,7 +94,8 @@ def test_stream_leaderboard_equals_batch_ranking_on_closed_windows(spark, tmp_pa
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     for i in range(2):
         spark.createDataFrame(rows[i * 90:(i + 1) * 90], VIEW_SNAPSHOTS).coalesce(1).write.mode("append").parquet(src)
-        view_streams.stream_leaderboard(stream_parquet(spark, src, VIEW_SNAPSHOTS), out, ck, 3, "10 minutes", "5 minutes")
+        stream = stream_parquet(spark, src, VIEW_SNAPSHOTS)
+        view_streams.stream_leaderboard(stream, out, ck, 3, "10 minutes", "5 minutes")
     streamed = sorted(tuple(r) for r in spark.read.parquet(out).select(*view_streams.BOARD_COLUMNS).collect())
     last = max(r[7] for r in rows)
     metrics = window_metrics(spark.createDataFrame(rows, VIEW_SNAPSHOTS), "10 minutes", "5 minutes")

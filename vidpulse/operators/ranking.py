@@ -93,7 +93,8 @@ def leaderboard_report(board: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
             .otherwise(F.concat(F.format_string("No.%d: video %d ratio: ", "rank", "video_id"),
                                 percent_text(F.col("growth_ratio")), F.lit("%\n"))))
     position = F.when(F.col("metric") == "views", 0).when(F.col("metric") == "growth", 1).otherwise(2)
-    lines = (board.select("window_end_ms", F.struct(position.alias("pos"), F.col("rank"), line.alias("text")).alias("l"))
+    entry = F.struct(position.alias("pos"), F.col("rank"), line.alias("text"))
+    lines = (board.select("window_end_ms", entry.alias("l"))
              .groupBy("window_end_ms")
              .agg(F.sort_array(F.collect_list("l")).alias("lines")))
 
