@@ -93,3 +93,22 @@ def test_stream_ingest_with_bounded_copy_delay(spark, tmp_path):
         ingest_streams.stream_response_ingest(stream_parquet(spark, src, VIDEO_RESPONSES), docs, dim, store, ck,
                                               copies_within="1 hour")
     assert sorted(r.ts_ms for r in ingest_streams.read_snapshots(spark, store).collect()) == [10, 20]
+
+
+def test_timeline_feed_serves_every_line_once_across_producer_batches_and_restarts(spark, tmp_path):
+    from vidpulse.sources import feeds
+    from vidpulse.streaming.runner import write_text_batch
+    lines_dir, out, ck = str(tmp_path / "lines"), str(tmp_path / "serving"), str(tmp_path / "ck")
+    batches = [["0.15,5,1,3,x,y", "0.15,5,1,3,x,y"], [",6,2,0,"], ["1.25,7,1,2,a,"]]
+    for batch_id, texts in enumerate(batches):
+        write_text_batch(spark.createDataFrame([(t,) for t in texts], "line string"), lines_dir, batch_id)
+        serving.serve_results(spark, lines_dir, "timeline", out, ck)
+        serving.serve_results(spark, lines_dir, "timeline", out, ck)
+    served = spark.read.parquet(out)
+    assert served.count() == 4
+    expected = feeds.parse_timeline_lines(spark.createDataFrame([(t,) for b in batches for t in b], "line string"))
+    cols = ["position", "posted_s", "video_id", "content_len", "content"]
+
+    def key(row):
+        return tuple((v is None, v) for v in row)
+    assert sorted(served.select(*cols).collect(), key=key) == sorted(expected.collect(), key=key)
