@@ -126,3 +126,14 @@ def test_stream_comparison_equals_batch_grid_on_closed_windows(spark, tmp_path):
     assert streamed == sorted(tuple(r) for r in batch.select(*view_streams.COMPARISON_COLUMNS).collect())
     assert {r.video_id for r in spark.read.parquet(out).collect()} == {1, 3, 42}
     assert spark.read.text(feeds_out).count() > 0
+
+
+def test_quarantine_stream_keeps_only_rejected_lines_once(spark, tmp_path):
+    from vidpulse.sources import logs
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "q"), str(tmp_path / "ck")
+    texts = ["1,2.5,a,99", "1,2.5,99", "x,1,a,2", "1,1.0,,3"]
+    spark.createDataFrame([(t,) for t in texts], LOG_LINES).coalesce(1).write.parquet(src)
+    for _ in range(2):
+        ingest_streams.quarantine_lines(stream_parquet(spark, src, LOG_LINES), logs.parse_comment_lines, out, ck)
+    got = sorted((r.line, r.reason) for r in spark.read.parquet(out).collect())
+    assert got == [("1,2.5,99", "fields"), ("x,1,a,2", "number")]

@@ -23,7 +23,7 @@ from vidpulse.streaming import comments as comment_streams
 from vidpulse.streaming import feeds as serving
 from vidpulse.streaming import ingest as ingest_streams
 from vidpulse.streaming import views as view_streams
-from vidpulse.streaming.runner import drain, read_latest_batch, read_output, write_batch
+from vidpulse.streaming.runner import read_latest_batch, read_output
 
 TIMELINE_LIST = "timeline"
 TIMELINE_COLUMNS = comment_streams.TIMELINE_COLUMNS
@@ -71,11 +71,7 @@ def live_view_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = scratch_dir(spark, "live_view_comparison")
     lines = stream_table(spark, tables_dir, "stat_log")
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        write_batch(logs.rejected(logs.parse_stat_lines(batch)), out + "/rejects", batch_id)
-
-    drain(lines.writeStream.foreachBatch(quarantine), out + "/checkpoint-rejects")
+    ingest_streams.quarantine_lines(lines, logs.parse_stat_lines, out + "/rejects", out + "/checkpoint-rejects")
     rows = logs.stat_rows(logs.parse_stat_lines(lines))
     view_streams.stream_comparison(rows, read_table(spark, tables_dir, "watchlist"), LIVE_LIST,
                                    out + "/comparison", out + "/checkpoint", feeds_out=out + "/feeds")
@@ -96,11 +92,7 @@ def comment_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timeline of the watched videos from the comment log, quarantining bad lines."""
     out = scratch_dir(spark, "comment_timeline_job")
     lines = stream_table(spark, tables_dir, "bullet_log")
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        write_batch(logs.rejected(logs.parse_comment_lines(batch)), out + "/rejects", batch_id)
-
-    drain(lines.writeStream.foreachBatch(quarantine), out + "/checkpoint-rejects")
+    ingest_streams.quarantine_lines(lines, logs.parse_comment_lines, out + "/rejects", out + "/checkpoint-rejects")
     rows = logs.comment_rows(logs.parse_comment_lines(lines))
     comment_streams.stream_comment_timeline(
         rows, read_table(spark, tables_dir, "watchlist"), TIMELINE_LIST,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,14 @@ def follow_log(lines: DataFrame, out: str, checkpoint: str) -> None:
     drain(lines.select("line").writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
 
 
+def quarantine_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame], out: str, checkpoint: str) -> None:
+    """Store the lines of a followed log that fail ``parse``'s layout, with the reason, per batch."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(logs.rejected(parse(batch)), out, batch_id)
+
+    drain(lines.writeStream.foreachBatch(per_batch), checkpoint)
+
+
 def stream_snapshot_table(lines: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
     """Load arriving counter-log lines into a typed snapshot table, bad lines into a quarantine table.
 
