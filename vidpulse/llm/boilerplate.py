@@ -36,7 +36,7 @@ def drop_boilerplate(pages: DataFrame, host: Column, ratio: float = RATIO, min_p
     totals = stored(pages.groupBy("_host").agg(F.count("*").alias("pages")), "hosts")
     common = (found.where(F.col("count") >= min_pages).join(small(totals), "_host").where(F.col("count") > ratio * F.col("pages"))
               .groupBy(F.col("_host").alias("_site")).agg(F.collect_set("line").alias("_common")))
-    rows = pages.join(small(stored(common, "boilerplate"), 10_000), F.col("_host") == F.col("_site"), "left")
+    rows = pages.join(small(stored(common, "boilerplate"), "_common"), F.col("_host") == F.col("_site"), "left")
     dropped = lambda line: F.coalesce(F.array_contains("_common", key(line)), F.lit(False)) & (_trimmed(line) != "")
     kept = F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, lambda line: ~dropped(line)), "\n"))
     counts = rows.withColumn("n_lines", F.coalesce(F.size(full), F.lit(0)).cast("long")).withColumn(

@@ -11,7 +11,6 @@ over it also starts in a document with a smaller doc_id.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -75,8 +74,15 @@ def _shared_windows(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(windows, "doc_id long, starts array<int>, hashes array<long>")
 
 
-def repeated_windows(docs: DataFrame, width: int = WINDOW) -> DataFrame:
-    """Per document with passages to remove: doc_id and starts, the word positions where such windows start."""
+def _covered(starts: np.ndarray, width: int) -> list[int]:
+    """The word ranges that windows cover together: start, end, start, end and so on."""
+    starts = np.unique(starts)
+    breaks = np.flatnonzero(np.diff(starts) > width)
+    return np.stack([starts[np.r_[0, breaks + 1]], starts[np.r_[breaks, len(starts) - 1]] + width], axis=1).ravel().tolist()
+
+
+def repeated_spans(docs: DataFrame, width: int = WINDOW) -> DataFrame:
+    """Per document with passages to remove: doc_id and spans, the start and end (in words) of each, one after another."""
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
 
     def shared(rows: DataFrame, key: str) -> DataFrame:
@@ -86,42 +92,43 @@ def repeated_windows(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     anchors = stored(_anchor_lists(docs, width), "anchors").select("doc_id", F.explode("anchors").alias("anchor"))
     lists = stored(anchors.join(shared(anchors, "anchor"), "anchor").groupBy("doc_id")
                    .agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
-    windows = stored(_shared_windows(docs.join(small(lists), "doc_id").select("doc_id", "text", "anchors"), width), "windows")
-    windows = windows.select("doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select("doc_id", "w.starts", "w.hashes")
-    return (windows.join(shared(windows, "hashes"), "hashes").where("doc_id > first")
-            .groupBy("doc_id").agg(F.collect_set("starts").alias("starts")))
+    texts = docs.join(small(lists, "anchors"), "doc_id").select("doc_id", "text", "anchors")
+    windows = (stored(_shared_windows(texts, width), "windows").select("doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("w"))
+               .select("doc_id", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash")))
+    starts = (windows.join(shared(windows, "hash"), "hash").where("doc_id > first")
+              .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
+
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [_covered(row.values.to_numpy(), width) for row in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(spans, pa.list_(pa.int32()))], names=["doc_id", "spans"])
+
+    return starts.mapInArrow(cover, "doc_id long, spans array<int>")
 
 
 def remove_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     """Per document: doc_id, n_words, n_removed and kept, the words that stay, joined by single spaces.
 
     A null, empty or blank text has no words. Repeated rows of one doc_id are
-    one document: their windows don't count against each other, but a window
-    to remove in one text goes at the same place in the others. Rows without
+    one document: their windows don't count against each other, but a span to
+    remove in one text goes at the same place in the others. Rows without
     doc_id are kept whole.
     """
-    repeats = stored(repeated_windows(docs, width), "repeats")
+    repeats = stored(repeated_spans(docs, width), "repeats")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    marked = docs.join(small(repeats), "doc_id", "left").select("doc_id", "text", "starts")
+    marked = docs.join(small(repeats, "spans"), "doc_id", "left").select("doc_id", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, starts in zip(as_bytes(batch.column(1)), batch.column(2), strict=True):
+            counts, texts = [], []
+            for text, spans in zip(as_bytes(batch.column(1)), batch.column(2).to_pylist(), strict=True):
                 words = text.split()
-                if starts.is_valid:
-                    change = np.zeros(len(words) + width + 1, dtype=np.int32)
-                    at = starts.values.to_numpy(zero_copy_only=False)
-                    at = at[at < len(words)]
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + width, -1)
-                    stay = np.cumsum(change)[:len(words)] == 0
-                    kept = list(compress(words, stay.tolist()))
-                else:
-                    kept = words
-                rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
-            yield pa.record_batch([batch.column(0), pa.array([r[0] for r in rows], pa.int64()),
-                                   pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.string())],
+                edges = [0, *(spans or []), len(words)]
+                kept = [word for start, end in zip(edges[::2], edges[1::2], strict=True) for word in words[start:end]]
+                counts.append((len(words), len(words) - len(kept)))
+                texts.append(b" ".join(kept).decode())
+            yield pa.record_batch([batch.column(0), pa.array([n for n, _ in counts], pa.int64()),
+                                   pa.array([n for _, n in counts], pa.int64()), pa.array(texts, pa.string())],
                                   names=["doc_id", "n_words", "n_removed", "kept"])
 
     return marked.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from vidpulse.session import scratch_dir
 from vidpulse.sources.store import write_parquet
 
-# Rows of a few numbers each that may be sent to every executor.
-BROADCAST_ROWS = 1_000_000
+# Rows, or numbers in their arrays, that may be sent to every executor.
+BROADCAST_NUMBERS = 4_000_000
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -17,11 +17,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return write_parquet(df, scratch_dir(df.sparkSession, purpose))
 
 
-def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A stored table, marked for broadcast if it has at most ``rows`` rows; otherwise Spark joins by shuffle."""
-    return F.broadcast(df) if df.count() <= rows else df
+def small(df: DataFrame, array: str | None = None, limit: int = BROADCAST_NUMBERS) -> DataFrame:
+    """A stored table, marked for broadcast if it is small; otherwise Spark joins by shuffle.
 
-
-def whole_number(value: int) -> int:
-    """An unsigned 64-bit number as the signed one with the same bits."""
-    return value - (1 << 64) if value >= 1 << 63 else value
+    What counts are its rows, which hold a few numbers each, or with ``array``
+    the numbers in that column.
+    """
+    size = df.agg(F.sum(F.size(array)) if array else F.count("*")).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df
