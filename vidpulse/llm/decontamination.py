@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm.words import ALNUM_FOLDED, as_bytes, groups, hash_words, rolling
+from vidpulse.llm.words import ALNUM_FOLDED, as_bytes, hash_words, rolling, slices
 from vidpulse.sources.tables import read_table
 
 WINDOW = 10
@@ -78,17 +78,16 @@ def _parts(benchmark: DataFrame, width: int) -> list:
 def _scan(column: pa.Array, parts: list) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray, set[str]]]:
     """For each text: its bytes, where its words start and end, which are hit, and the items found."""
     texts = as_bytes(column)
-    for i, j in groups(texts):
-        data = b"\n".join(texts[i:j])
-        words = hash_words(data, ALNUM_FOLDED)
-        hits, begin, first = np.zeros(len(words[0]), dtype=bool), 0, 0
-        for text in texts[i:j]:
-            last = int(np.searchsorted(words[1], begin + len(text)))
-            found = set()
-            for part in parts:
-                found |= part.value.find(data, words, first, last, hits)
-            yield text, words[1][first:last] - begin, words[2][first:last] - begin, hits[first:last], found
-            begin, first = begin + len(text) + 1, last
+    data = b"\n".join(texts)
+    words = hash_words(data, ALNUM_FOLDED)
+    hits, begin, first = np.zeros(len(words[0]), dtype=bool), 0, 0
+    for text in texts:
+        last = int(np.searchsorted(words[1], begin + len(text)))
+        found = set()
+        for part in parts:
+            found |= part.value.find(data, words, first, last, hits)
+        yield text, words[1][first:last] - begin, words[2][first:last] - begin, hits[first:last], found
+        begin, first = begin + len(text) + 1, last
 
 
 def spans(starts: np.ndarray, ends: np.ndarray, hits: np.ndarray) -> list[tuple[int, int]]:
@@ -102,7 +101,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
     parts = _parts(benchmark, width)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = [(len(hits), int(hits.sum()), sorted(found),
                      [{"start": a, "end": b} for a, b in (spans(starts, ends, hits) if hits.any() else [])])
                     for _, starts, ends, hits, found in _scan(batch.column(1), parts)]
@@ -128,7 +127,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW)
     at = docs.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, at):
             kept, texts = [], []
             for (text, starts, ends, hits, _), old in zip(_scan(batch.column(at), parts), batch.column(at), strict=True):
                 kept.append(not len(hits) or not hits.all())

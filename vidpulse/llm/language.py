@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vidpulse.llm.words import mix
+from vidpulse.llm.words import mix, slices
 from vidpulse.sources.tables import read_table
 
 BUCKETS = 1 << 14
@@ -85,7 +85,7 @@ def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Mo
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
-        for batch in batches:
+        for batch in slices(batches, 0):
             for text, lang in zip(batch.column(0), batch.column(1), strict=True):
                 total = totals.setdefault(lang.as_py(), np.zeros(BUCKETS, dtype=np.int64))
                 for part in _slices(text.as_py()):
@@ -109,7 +109,7 @@ def predict_language(docs: DataFrame, model: Model) -> DataFrame:
     at = docs.columns.index("text")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, at):
             found = [sent.value.predict(text.as_py()) for text in batch.column(at)]
             yield pa.record_batch([*batch.columns, pa.array([x for x, _ in found], pa.string()),
                                    pa.array([x for _, x in found], pa.float64())],

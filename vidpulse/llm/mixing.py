@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidpulse.llm.tables import small, stored
-from vidpulse.llm.words import SPACED, hash_words
+from vidpulse.llm.words import SPACED, hash_words, slices
 from vidpulse.sources.tables import read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -143,7 +143,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     schema = rows.drop("_cut").schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, at):
             texts = batch.column(at).to_pylist()
             for i, (last, copy) in enumerate(zip(batch.column(cut_at).to_pylist(), batch.column(cut_at - 1).to_pylist(), strict=True)):
                 if last and last["copy"] == copy:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm.tables import small, stored
-from vidpulse.llm.words import SPACED, as_bytes, groups, hash_texts, rolling
+from vidpulse.llm.words import SPACED, as_bytes, hash_texts, rolling, slices
 from vidpulse.sources.tables import read_table
 
 WINDOW = 50
@@ -39,19 +39,16 @@ def _anchors(words: np.ndarray, width: int) -> np.ndarray:
     return least(rolling(words, run), width - run + 1) if len(words) >= width else np.empty(0, dtype=np.uint64)
 
 
-def _document_words(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, np.ndarray]]:
-    """Row number, text and word hashes of each document."""
-    texts = as_bytes(batch.column(1))
-    for i, j in groups(texts):
-        words, offsets = hash_texts(texts[i:j], SPACED)
-        for k in range(i, j):
-            yield k, texts[k], words[offsets[k - i]:offsets[k - i + 1]]
+def _document_words(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The word hashes of each document."""
+    words, offsets = hash_texts(as_bytes(batch.column(1)), SPACED)
+    return np.split(words, offsets[1:-1])
 
 
 def _anchor_lists(docs: DataFrame, width: int) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(_anchors(words, width)).view(np.int64) for _, _, words in _document_words(batch)]
+        for batch in slices(batches):
+            found = [np.unique(_anchors(words, width)).view(np.int64) for words in _document_words(batch)]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "anchors"])
 
     return docs.mapInArrow(anchors, "doc_id long, anchors array<long>")
@@ -61,9 +58,9 @@ def _shared_windows(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, starts and hashes of the windows whose anchor is in ``anchors``."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             starts, hashes = [], []
-            for k, _, words in _document_words(batch):
+            for k, words in enumerate(_document_words(batch)):
                 shared = batch.column(2)[k].values.to_numpy(zero_copy_only=False).view(np.uint64)
                 at = np.flatnonzero(np.isin(_anchors(words, width), shared))
                 starts.append(at.astype(np.int32))
@@ -119,7 +116,7 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     marked = docs.join(small(repeats, "spans"), "doc_id", "left").select("doc_id", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             counts, texts = [], []
             for text, spans in zip(as_bytes(batch.column(1)), batch.column(2).to_pylist(), strict=True):
                 words = text.split()

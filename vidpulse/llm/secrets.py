@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm.tables import small
+from vidpulse.llm.words import slices
 from vidpulse.session import scratch_dir
 from vidpulse.sources.tables import read_table
 
@@ -70,7 +71,7 @@ def scan_secrets(docs: DataFrame, ledger: str) -> DataFrame:
         due = due.join(known.where(F.col("version") == RULES_VERSION), "blob", "left_anti")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [[dict(zip(("start", "rule", "end"), x, strict=True)) for x in find_secrets(text.as_py())] for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(_FINDING))], names=["blob", "findings"])
 

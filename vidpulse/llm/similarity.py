@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.llm.components import connected_components
 from vidpulse.llm.tables import small, stored
-from vidpulse.llm.words import BASE, SPACED_FOLDED, as_bytes, groups, hash_texts, mix, powers, rolling
+from vidpulse.llm.words import BASE, SPACED_FOLDED, as_bytes, hash_texts, mix, powers, rolling, slices
 from vidpulse.sources.tables import read_table
 
 SHINGLE = 4
@@ -63,19 +63,15 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, n (size of the set), set_id (two hashes of the whole set) and keys of each document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = as_bytes(batch.column(1))
-            for i, j in groups(texts):
-                sets = shingle_sets(texts[i:j], width)
-                full = [s for s in sets if len(s)]
-                keys = iter(_keys(full).view(np.int64).tolist() if full else [])
-                ids = [[int(x) for x in np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).view(np.int64)]
-                       for s in sets]
-                yield pa.record_batch(
-                    [batch.column(0).slice(i, j - i), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([x for x, _ in ids], pa.int64()), pa.array([x for _, x in ids], pa.int64()),
-                     pa.array([next(keys) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
-                    names=["doc_id", "n", "set_a", "set_b", "keys"])
+        for batch in slices(batches):
+            sets = shingle_sets(as_bytes(batch.column(1)), width)
+            full = [s for s in sets if len(s)]
+            keys = iter(_keys(full).view(np.int64).tolist() if full else [])
+            ids = np.array([(s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in sets], dtype=np.uint64).view(np.int64)
+            yield pa.record_batch(
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids[:, 0]), pa.array(ids[:, 1]),
+                 pa.array([next(keys) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
+                names=["doc_id", "n", "set_a", "set_b", "keys"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sketch, "doc_id long, n long, set_a long, set_b long, keys array<long>")

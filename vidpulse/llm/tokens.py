@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidpulse.llm.words import slices
 from vidpulse.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -81,7 +82,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = PieceCounts(tokenizer.value)
-        for batch in batches:
+        for batch in slices(batches):
             totals = [counts.count(text.as_py() or "") for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), batch.column(2), pa.array(totals, pa.int64())],
                                   names=["doc_id", "n_bytes", "n_tokens"])

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm.tables import small, stored
-from vidpulse.llm.words import LETTERS_FOLDED, as_bytes, hash_words
+from vidpulse.llm.words import LETTERS_FOLDED, as_bytes, hash_words, slices
 from vidpulse.sources.tables import read_table
 
 # Labelled documents to learn from, per class, chosen by a hash of their id.
@@ -132,7 +132,7 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLA
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (Counter(), Counter())
-        for batch in batches:
+        for batch in slices(batches, 0):
             for text, toxic in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist(), strict=True):
                 found[toxic].update(np.unique(stems(text)).view(np.int64).tolist())
         known = list(found[0] | found[1])
@@ -155,7 +155,7 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLA
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distance = Compressors(*dictionaries).distance
-        for batch in batches:
+        for batch in slices(batches, 0):
             yield pa.record_batch([pa.array([distance(text) for text in as_bytes(batch.column(0))], pa.list_(pa.float64())), batch.column(1)],
                                   names=["distances", "toxic"])
 
@@ -168,7 +168,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = model.scorer()
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.record_batch([batch.column(0), pa.array([scorer(text) for text in as_bytes(batch.column(1))], pa.float64())],
                                   names=["doc_id", "score"])
 

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE = 1 << 19
 BASE = 0x9E3779B97F4A7C15
@@ -111,13 +112,16 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
-def groups(texts: list[bytes], size: int = SLICE) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that hold about ``size`` bytes together; a longer text stands alone."""
-    start, held = 0, 0
-    for i, text in enumerate(texts):
-        if held and held + len(text) > size:
-            yield start, i
-            start, held = i, 0
-        held += len(text) + 1
-    if start < len(texts):
-        yield start, len(texts)
+def slices(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The batches in parts whose texts hold up to ``size`` bytes together, so that a task needs little memory.
+
+    A longer text is a part of its own.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
