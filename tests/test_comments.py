@@ -67,10 +67,21 @@ def test_lookup_never_drops_or_multiplies_comments(spark):
     assert sorted((r.video_id, r.duration_s) for r in out) == [(1, 100), (1, 100), (9, None)]
 
 
-def test_posting_times_outside_the_calendar_are_counted_without_a_local_hour(spark):
-    df = comments(spark, [(1, 0.0, "a", 233333333333333), (1, 0.0, "b", 1578067199)])
-    got = sorted(((r.day_type or ""), (r.hour_label or ""), r.n_comments) for r in ops.hourly_profile(df).collect())
-    assert got == [("", "", 1), ("workday", "23:00", 1)]
+def test_any_64_bit_posting_time_has_an_hour_and_is_counted(spark):
+    df = comments(spark, [(1, 0.0, "a", 233333333333333), (1, 0.0, "b", 1578067199), (1, 0.0, "c", -2**63)])
+    got = ops.hourly_profile(df).collect()
+    assert sum(r.n_comments for r in got) == 3 and all(r.day_type and r.hour_label for r in got)
+
+
+def test_no_daylight_saving(spark):
+    df = comments(spark, [(1, 0.0, "a", 583718400)])
+    assert [r.hour_label for r in ops.tag_calendar(df).collect()] == ["08:00"]
+
+
+def test_histogram_buckets_the_unrounded_position(spark):
+    df = comments(spark, [(1, offset, "a", 0) for offset in (96.0, 1000.0, 1004.5, -1.0, 300.0)])
+    found = ops.position_histogram(df, dim(spark, [(1, "title", "owner", 0, 1000)])).collect()
+    assert {r.bucket: r.n_comments for r in found} == {0: 1, 9: 1, 10: 1, None: 1, 3: 1}
 
 
 def test_band_parameters(spark):

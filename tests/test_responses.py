@@ -116,22 +116,8 @@ def test_comments_already_in_the_stored_log_are_not_new(spark):
     assert [r.content for r in dedup.new_comments(elements, stored).collect()] == ["B"]
 
 
-def test_poll_order_key_orders_by_time_then_fetch_id_and_decodes(spark):
-    from vidpulse.operators.dedup import fetch_id_of, poll_order_key
-    polls = [(5, -3), (5, 7), (-20, 9223372036854775807), (-20, -9223372036854775808), (0, 0),
-             (10**18 + 5, 1), (-10**18 - 5, 2), (1772421407843, 123456789)]
-    df = spark.createDataFrame(polls, "fetched_ms long, fetch_id long")
-    rows = df.select("fetched_ms", "fetch_id", poll_order_key(F.col("fetched_ms"), F.col("fetch_id")).alias("k"))
-    decoded = rows.select("fetched_ms", "fetch_id", fetch_id_of(F.col("k")).alias("back"), "k").collect()
-    assert all(r.back == r.fetch_id for r in decoded)
-    in_range = [r for r in decoded if abs(r.fetched_ms) < 10**18]
-    assert [(r.fetched_ms, r.fetch_id) for r in sorted(in_range, key=lambda r: r.k)] == sorted(
-        (r.fetched_ms, r.fetch_id) for r in in_range)
-
-
-def test_first_poll_search_uses_a_hash_aggregate(spark):
-    videos = spark.createDataFrame([(1, 7, 100, reply(7, 70))], VIDEO_RESPONSES)
-    docs = spark.createDataFrame([(1, 70, doc(A, B))], BULLET_RESPONSES)
-    elements = rsp.poll_elements(rsp.parse_video_responses(videos), docs)
-    plan = dedup.new_comments(elements)._jdf.queryExecution().executedPlan().toString()
-    assert "SortAggregate" not in plan
+def test_first_poll_is_exact_for_any_64_bit_time(spark):
+    from vidpulse.operators.dedup import first_polls
+    polls = [("a", 2**62 + 5, 1), ("a", 2**62, 9), ("b", -2**63, 7), ("b", -2**63, 3), ("c", -2**62, 1), ("c", -2**62 - 5, 2)]
+    df = spark.createDataFrame(polls, "content string, fetched_ms long, fetch_id long")
+    assert {r.content: r.first_fetch_id for r in first_polls(df, ["content"]).collect()} == {"a": 9, "b": 3, "c": 2}

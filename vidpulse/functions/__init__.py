@@ -5,6 +5,7 @@ from vidpulse.functions.numbers import (
     INT64_TEXT,
     decimal_or_null,
     long_or_null,
+    percent_of,
     percent_text,
     plain_decimal_text,
     round2,
@@ -18,6 +19,7 @@ from vidpulse.functions.text import (
 )
 from vidpulse.functions.time import (
     DEFAULT_TZ,
+    calendar_seconds,
     day_type,
     hour_label,
     local_clock,
@@ -27,8 +29,8 @@ from vidpulse.functions.time import (
 )
 
 __all__ = [
-    "COMMENT_ELEMENT", "DECIMAL_TEXT", "DEFAULT_TZ", "INT64_TEXT", "comment_element_count",
+    "COMMENT_ELEMENT", "DECIMAL_TEXT", "DEFAULT_TZ", "INT64_TEXT", "calendar_seconds", "comment_element_count",
     "day_type", "decimal_or_null", "hour_label", "length_band", "local_clock",
     "local_datetime_text", "local_from_millis", "local_from_seconds", "long_or_null",
-    "percent_text", "plain_decimal_text", "round2", "two_decimals_text", "utf16_length",
+    "percent_of", "percent_text", "plain_decimal_text", "round2", "two_decimals_text", "utf16_length",
 ]

@@ -40,6 +40,11 @@ def two_decimals_text(value: Column, null_text: str = "") -> Column:
     return F.when(value.isNull(), F.lit(null_text)).otherwise(F.format_string("%.2f", round2(value)))
 
 
+def percent_of(part: Column, whole: Column) -> Column:
+    """100 * part / whole, multiplied first, so that exact halves round up; NULL when ``whole`` is 0."""
+    return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
+
+
 def percent_text(ratio: Column) -> Column:
     """100 * ratio with exactly two decimals and no sign; 'NaN' when the ratio is NULL."""
     return two_decimals_text(ratio * F.lit(100.0), "NaN")

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The zone the tracked site's audience lives in (UTC+8, no daylight saving).
-DEFAULT_TZ = "Asia/Shanghai"
+DEFAULT_TZ = "+08:00"
 
 # Spark's timestamp range, 0001-01-01 00:00:00 to 9999-12-31 23:59:59.999 UTC,
 # in epoch seconds and milliseconds. Log fields may hold any 64-bit value;
@@ -44,6 +44,11 @@ def local_from_millis(epoch_ms: Column, tz: str = DEFAULT_TZ) -> Column:
                   F.convert_timezone(F.lit("UTC"), F.lit(tz), _utc_ntz("MILLISECOND", epoch_ms)))
 
 
+def calendar_seconds(epoch_s: Column) -> Column:
+    """A time with the same hour and weekday in a fixed zone, for any 64-bit value: the calendar repeats every 400 years."""
+    return F.pmod(epoch_s, F.lit(146097 * 86400))
+
+
 def hour_label(local: Column) -> Column:
     """'HH:00' of a local wall-clock time; NULL for NULL."""
     return F.when(local.isNotNull(), F.format_string("%02d:00", F.hour(local)))

@@ -11,6 +11,7 @@ from vidpulse.functions import (
     hour_label,
     length_band,
     local_datetime_text,
+    calendar_seconds,
     local_from_seconds,
     round2,
     utf16_length,
@@ -21,7 +22,7 @@ DAY_TYPES = ("workday", "weekend")
 
 def tag_calendar(comments: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Add the local 'HH:00' label and the day type ('workday' or 'weekend') of each posting time."""
-    local = local_from_seconds(F.col("posted_s"), tz)
+    local = local_from_seconds(calendar_seconds(F.col("posted_s")), tz)
     return comments.withColumns({"hour_label": hour_label(local), "day_type": day_type(local)})
 
 
@@ -86,17 +87,16 @@ def length_band_counts(comments: DataFrame, max_len: int = 40, bands: int = 5) -
             .groupBy("video_id", "band").agg(F.count(F.lit(1)).alias("n_comments")))
 
 
-def position_histogram(timeline: DataFrame, buckets: int = 10) -> DataFrame:
-    """Comments per video and tenth of the timeline, from the charted two-decimal positions.
+def position_histogram(comments: DataFrame, video_dim: DataFrame, buckets: int = 10) -> DataFrame:
+    """Comments per video and tenth of its timeline, by their exact positions.
 
     bucket 0 holds positions in [0, 0.1), ..., bucket 9 holds [0.9, 1.0]
     (the end itself included); bucket 10 holds positions beyond the end and
-    NULL the unknown or negative ones. Positions are exact two-decimal values
-    here, so the buckets are computed in decimal arithmetic.
+    NULL the unknown or negative ones.
     """
-    scaled = F.floor(F.col("position").cast("decimal(20,2)") * F.lit(buckets)).cast("int")
-    bucket = (F.when(F.col("position") < 0, F.lit(None))
-              .when(F.col("position") > 1, F.lit(buckets))
-              .otherwise(F.least(scaled, F.lit(buckets - 1))))
-    return (timeline.select("video_id", bucket.alias("bucket"))
+    offset, duration = F.col("offset_s").cast("double"), F.col("duration_s").cast("double")
+    bucket = (F.when((offset < 0) | (duration == 0) | duration.isNull(), F.lit(None))
+              .when(offset > duration, F.lit(buckets))
+              .otherwise(F.least(F.floor(offset * buckets / duration).cast("int"), F.lit(buckets - 1))))
+    return (with_duration(comments, video_dim).select("video_id", bucket.alias("bucket"))
             .groupBy("video_id", "bucket").agg(F.count(F.lit(1)).alias("n_comments")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidpulse.functions import DEFAULT_TZ, local_clock, local_from_millis
+from vidpulse.functions import DEFAULT_TZ, local_clock, local_from_millis, percent_of, round2
 
 
 def side_by_side(metrics: DataFrame, listed: DataFrame,
@@ -22,6 +22,8 @@ def side_by_side(metrics: DataFrame, listed: DataFrame,
     windows = metrics.select("list_name", "window_end_ms").distinct()
     grid = windows.join(listed.select("list_name", "video_id"), "list_name")
     keys = ["list_name", "window_end_ms", "video_id"]
+    if "growth_pct" in columns:
+        metrics = metrics.withColumn("growth_pct", round2(percent_of(F.col("growth"), F.col("total_views"))))
     return (grid.join(metrics.select(*keys, *columns), keys, "left")
             .select(*keys, *columns))
 

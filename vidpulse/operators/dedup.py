@@ -12,8 +12,6 @@ identity and poll, which spreads that hot identity over the join's tasks.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,35 +23,10 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, columns: list[str]):
     return [left[c].eqNullSafe(right[c]) for c in columns]
 
 
-# The poll order (fetched_ms, then fetch_id) as one exact number, so that the
-# earliest poll is a plain minimum, which Spark aggregates in a hash table
-# (a struct minimum would need a sort-based aggregate). fetch_id + 2^63 lies
-# in [0, 2^64) < 10^20, and poll times are held within +-10^18 ms (about
-# 31 million years) so that the product stays inside DECIMAL(38, 0).
-_ORDER_TYPE = "decimal(38,0)"
-_ID_SPAN = Decimal(10**20)
-_ID_OFFSET = Decimal(2**63)
-_MS_LIMIT = 10**18 - 1
-
-
-def poll_order_key(fetched_ms: Column, fetch_id: Column) -> Column:
-    """fetched_ms * 10^20 + (fetch_id + 2^63): orders polls by time, then fetch id."""
-    ms = F.least(F.greatest(fetched_ms, F.lit(-_MS_LIMIT)), F.lit(_MS_LIMIT)).cast(_ORDER_TYPE)
-    span, offset = F.lit(_ID_SPAN).cast(_ORDER_TYPE), F.lit(_ID_OFFSET).cast(_ORDER_TYPE)
-    return (ms * span + (fetch_id.cast(_ORDER_TYPE) + offset)).cast(_ORDER_TYPE)
-
-
-def fetch_id_of(key: Column) -> Column:
-    """The fetch id inside a ``poll_order_key``."""
-    span, offset = F.lit(_ID_SPAN).cast(_ORDER_TYPE), F.lit(_ID_OFFSET).cast(_ORDER_TYPE)
-    return (F.pmod(key, span) - offset).cast("bigint")
-
-
 def first_polls(elements: DataFrame, identity: list[str]) -> DataFrame:
-    """Fetch id of the earliest poll (by fetched_ms, then fetch_id) per identity; NULLs group together."""
-    return (elements.groupBy(*identity)
-            .agg(F.min(poll_order_key(F.col("fetched_ms"), F.col("fetch_id"))).alias("first"))
-            .select(*identity, fetch_id_of(F.col("first")).alias("first_fetch_id")))
+    """Fetch id of the earliest poll (by fetched_ms, then fetch id) per identity; NULLs group together."""
+    return (elements.groupBy(*identity).agg(F.min(F.struct(*POLL_ORDER)).alias("first"))
+            .select(*identity, F.col("first.fetch_id").alias("first_fetch_id")))
 
 
 def keep_first_poll(elements: DataFrame, identity: list[str]) -> DataFrame:

@@ -1,10 +1,8 @@
--- Comments per video and tenth of the timeline (two-decimal positions; 1.0 in the last tenth, beyond the end 10).
-WITH t AS (
-  SELECT c.video_id,
-         round((c.offset_s / nullif(d.duration_s, 0))::VARCHAR::DECIMAL(38, 20), 2) AS position
-  FROM bullet_comments c LEFT JOIN video_dim d ON d.video_id = c.video_id
-)
-SELECT video_id,
-       CAST(CASE WHEN position < 0 THEN NULL WHEN position > 1 THEN 10 ELSE least(floor(position * 10), 9) END AS INTEGER) AS bucket,
+-- Comments per video and tenth of the timeline (the end in the last tenth, beyond the end 10).
+SELECT c.video_id,
+       CAST(CASE WHEN c.offset_s < 0 OR d.duration_s = 0 OR d.duration_s IS NULL THEN NULL
+                 WHEN c.offset_s > d.duration_s THEN 10
+                 ELSE least(floor(c.offset_s * 10 / d.duration_s), 9) END AS INTEGER) AS bucket,
        count(*) AS n_comments
-FROM t GROUP BY ALL
+FROM bullet_comments c LEFT JOIN video_dim d ON d.video_id = c.video_id
+GROUP BY ALL

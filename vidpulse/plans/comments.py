@@ -93,7 +93,7 @@ def load_timeline_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def comment_position_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per video, comments in each tenth of its timeline, beyond its end, or at an unknown position."""
-    return ops.position_histogram(_timeline(spark, tables_dir))
+    return ops.position_histogram(read_table(spark, tables_dir, "bullet_comments"), read_table(spark, tables_dir, "video_dim"))
 
 
 def window_comment_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ WITH listed AS (
   FROM assigned WHERE ts_ms < window_end_ms GROUP BY window_end_ms, video_id
 )
 SELECT w.window_end_ms, l.video_id, m.total_views, m.growth,
-       round((100 * m.growth_ratio)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS growth_pct
+       round((100.0::DOUBLE * m.growth / nullif(m.total_views, 0))::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS growth_pct
 FROM (SELECT DISTINCT window_end_ms FROM metrics) w
 JOIN listed l ON true
 LEFT JOIN metrics m ON m.window_end_ms = w.window_end_ms AND m.video_id = l.video_id

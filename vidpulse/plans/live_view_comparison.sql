@@ -29,6 +29,6 @@ WITH p AS (
   FROM a WHERE ts_ms < window_end_ms GROUP BY ALL
 )
 SELECT w.window_end_ms, l.video_id, m.total_views, m.growth,
-       round((100 * m.growth_ratio)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS growth_pct
+       round((100.0::DOUBLE * m.growth / nullif(m.total_views, 0))::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS growth_pct
 FROM w JOIN listed l ON true
 LEFT JOIN m ON m.window_end_ms = w.window_end_ms AND m.video_id = l.video_id

@@ -11,7 +11,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.functions import percent_text, plain_decimal_text, two_decimals_text
+from vidpulse.functions import percent_of, plain_decimal_text, two_decimals_text
 from vidpulse.schemas import SNAPSHOT_COLUMNS
 
 # Text output folders split lines on '\n' only, so a carriage return inside a
@@ -84,7 +84,7 @@ def metric_feed_lines(metrics: DataFrame) -> DataFrame:
     values = F.array(
         F.struct(F.lit("views").alias("feed"), F.col("total_views").cast("string").alias("value")),
         F.struct(F.lit("growth").alias("feed"), F.col("growth").cast("string").alias("value")),
-        F.struct(F.lit("ratio").alias("feed"), percent_text(F.col("growth_ratio")).alias("value")),
+        F.struct(F.lit("ratio").alias("feed"), two_decimals_text(percent_of(F.col("growth"), F.col("total_views")), "NaN").alias("value")),
     )
     triples = metrics.select("window_end_ms", "video_id", F.inline(values))
     triples = triples.select("feed", "window_end_ms", F.struct(
@@ -104,7 +104,7 @@ def write_metric_feeds(lines: DataFrame, path: str, batch_id: int) -> None:
     the feeds exactly once.
     """
     (lines.withColumn("batch", F.lit(batch_id))
-     .repartition("feed").sortWithinPartitions("feed", "window_end_ms")
+     .repartitionByRange("feed", "window_end_ms").sortWithinPartitions("feed", "window_end_ms")
      .select("feed", "batch", "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", LINE_SEP)
      .partitionBy("feed", "batch").text(path))
