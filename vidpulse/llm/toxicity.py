@@ -159,7 +159,8 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLA
             yield pa.record_batch([pa.array([distance(text) for text in as_bytes(batch.column(0))], pa.list_(pa.float64())), batch.column(1)],
                                   names=["distances", "toxic"])
 
-    rows = sample.mapInArrow(measure, "distances array<double>, toxic int").orderBy("distances", "toxic").collect()
+    # In a fixed order, so that reruns give the same weights.
+    rows = sorted(tuple(row) for row in sample.mapInArrow(measure, "distances array<double>, toxic int").collect())
     return Model(dictionaries, fit(np.array([row[0] for row in rows]), np.array([row[1] for row in rows], dtype=float)))
 
 
