@@ -52,7 +52,7 @@ class PieceCounts(dict):
         total = len(parts) - 1
         for part in parts:
             pieces = _PIECES.findall(part)
-            new = list(set(pieces).difference(self))
+            new = [piece for piece in set(pieces) if piece not in self]
             if new:
                 if len(self) + len(new) > REMEMBERED:
                     self.clear()
