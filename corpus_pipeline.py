@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm import boilerplate, decontamination, language, mixing, similarity
-from vidpulse.llm.tables import stored
+from vidpulse.llm.tables import small, stored
 from vidpulse.sources.tables import read_table
 
 MIN_LANGUAGE_SCORE = 0.5
+# Words of a shingle, and the least similarity of near copies.
+NEAR = {"width": 5, "percent": 80}
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -29,14 +31,24 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that a source repeats in many of its documents, and documents that consist of these."""
-    cleaned = boilerplate.drop_boilerplate(docs, F.col("source"))
+    """Drop lines that a source repeats in many of its documents, and documents that consist of these.
+
+    Near copies count as one document, so that none loses lines only because
+    its copies repeat them. Documents without doc_id are told apart by text.
+    """
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    texts = docs.select(key.alias("doc_id"), "text", F.col("doc_id").isNull().alias("unnamed"))
+    texts = texts.where("not unnamed").union(texts.where("unnamed").dropDuplicates(["doc_id"]))
+    copies = stored(similarity.similar_groups(texts, **NEAR).where("component_id < doc_id")
+                    .select(F.col("doc_id").alias("_copy"), F.col("component_id").alias("_first")).distinct(), "copies")
+    grouped = docs.join(small(copies), key == F.col("_copy"), "left")
+    cleaned = boilerplate.drop_boilerplate(grouped, F.col("source"), group=F.coalesce("_first", key))
     return _measured(cleaned.where("n_dropped < n_lines or n_lines = 0").select(*docs.columns))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return similarity.keep_one_of_each_group(docs, width=5, percent=80)
+    return similarity.keep_one_of_each_group(docs, **NEAR)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -20,20 +20,25 @@ def _trimmed(line: Column) -> Column:
     return F.trim(F.regexp_replace(line, r"\s+", " "))
 
 
-def drop_boilerplate(pages: DataFrame, host: Column, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, host: Column, ratio: float = RATIO, min_pages: int = MIN_PAGES, group: Column | None = None) -> DataFrame:
     """``pages`` with the lines of ``text`` that are no boilerplate, and the numbers n_lines and n_dropped.
 
     Lines are compared without outer and repeated white space; blank lines
     always stay. A null text stays null and has no lines. Pages without a host
-    are one site. Repeated rows count as pages of their own.
+    are one site. Repeated rows count as pages of their own, unless ``group``
+    is given: pages of a host with the same group then count as one page.
     """
     columns = [name for name in pages.columns if name not in ("n_lines", "n_dropped")]
-    pages = pages.withColumn("_host", F.coalesce(host, F.lit("")))
+    pages = pages.withColumns({"_host": F.coalesce(host, F.lit("")), "_group": F.lit(None) if group is None else group})
     lines = F.split("text", "\n")
     key = lambda line: F.xxhash64(_trimmed(line))
     full = F.filter(lines, lambda line: _trimmed(line) != "")
-    found = pages.select("_host", F.explode(F.array_distinct(F.transform(full, key))).alias("line")).groupBy("_host", "line").count()
-    totals = stored(pages.groupBy("_host").agg(F.count("*").alias("pages")), "hosts")
+    found = pages.select("_host", "_group", F.explode(F.array_distinct(F.transform(full, key))).alias("line"))
+    counted = pages.select("_host", "_group")
+    if group is not None:
+        found, counted = found.distinct(), counted.distinct()
+    found = found.groupBy("_host", "line").count()
+    totals = stored(counted.groupBy("_host").agg(F.count("*").alias("pages")), "hosts")
     common = (found.where(F.col("count") >= min_pages).join(small(totals), "_host").where(F.col("count") > ratio * F.col("pages"))
               .groupBy(F.col("_host").alias("_site")).agg(F.collect_set("line").alias("_common")))
     rows = pages.join(small(stored(common, "boilerplate"), "_common"), F.col("_host") == F.col("_site"), "left")
