@@ -24,8 +24,14 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays unclear."""
-    predicted = language.predict_language(docs, language.train(docs))
+    """Drop documents without letters and those whose language stays unclear.
+
+    Where no document has a language to learn from, all with letters stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = language.predict_language(docs, model)
     kept = predicted.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return kept.select(*docs.columns)
 

@@ -25,3 +25,8 @@ def test_copies_are_no_boilerplate(spark, named):
     if named:
         kept = corpus_pipeline.without_near_copies(spark, cleaned.localCheckpoint(), "").collect()
         assert [row["text"] for row in kept if row["doc_id"] < len(copies)] == copies[:1]
+
+
+def test_documents_without_any_language_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None, "a"), (2, "几个字", None, "a"), (3, "12 !!", None, "a"), (4, None, None, "a")], SCHEMA)
+    assert {row["doc_id"] for row in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
