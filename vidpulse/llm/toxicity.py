@@ -1,7 +1,7 @@
 """Score documents for toxicity by compression distance.
 
-Texts are coded first: the first STEM bytes of each word become eight bytes, so
-that a compressor can match whole stems only. Two zstandard dictionaries are
+Texts are coded first: each stem, a whole word or a few characters of a script
+without blanks, becomes eight bytes, so that a compressor can match whole stems only. Two zstandard dictionaries are
 made from labelled text in this code: one holds the stems that mark toxic
 documents, the other those that mark ordinary ones; frequent stems stand in
 both, at the same place. A text is cut into windows. A window that the toxic
@@ -23,12 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm.tables import small, stored
-from vidpulse.llm.words import LETTERS_FOLDED, as_bytes, hash_words, slices
+from vidpulse.llm.words import as_bytes, hash_terms, slices
 from vidpulse.sources.tables import read_table
 
 # Labelled documents to learn from, per class, chosen by a hash of their id.
 DOCS_PER_CLASS = 10_000
-STEM = 6
 # Stems of a window.
 WINDOW = 8
 MARKERS = 64
@@ -42,8 +41,8 @@ _LEAD = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ[]{}"
 
 
 def stems(text: bytes) -> np.ndarray:
-    """The stem of each word, coded as a number."""
-    return hash_words(text, LETTERS_FOLDED, STEM)[0]
+    """The words, and parts of text without blanks, coded as numbers."""
+    return hash_terms(text.decode())
 
 
 class Compressors:

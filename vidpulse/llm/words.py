@@ -7,7 +7,9 @@ megabyte of text are hashed in a few array operations.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,9 @@ SPACED = _table(BLANKS, fold=False)
 SPACED_FOLDED = _table(BLANKS, fold=True)
 # Words of digits, letters and everything beyond ASCII.
 ALNUM_FOLDED = _table(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]), fold=True)
-# Words of letters and everything beyond ASCII.
-LETTERS_FOLDED = _table(bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]), fold=True)
+# Scripts written without blanks between words: first and last character, and the characters of a term.
+_UNSPACED = ((0x0E00, 0x0EFF, 4), (0x1000, 0x109F, 4), (0x1780, 0x17FF, 4), (0x1950, 0x1AAF, 4), (0xA980, 0xA9FF, 4), (0xAA60, 0xAA7F, 4),
+             (0x2E80, 0x2FDF, 2), (0x3005, 0x312F, 2), (0x3190, 0x9FFF, 2), (0xF900, 0xFAFF, 2), (0xFF66, 0xFF9F, 2), (0x1AFF0, 0x1B2FF, 2), (0x20000, 0x3FFFF, 2))
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -74,11 +77,8 @@ def rolling(values: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
-def hash_words(data: bytes, table: np.ndarray, stem: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words of ``data``, and where each starts and ends in it.
-
-    With ``stem``, only the first so many bytes of a word count.
-    """
+def hash_words(data: bytes, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of ``data``, and where each starts and ends in it."""
     found, start = [], 0
     while start < len(data):
         end = min(len(data), start + SLICE)
@@ -89,8 +89,6 @@ def hash_words(data: bytes, table: np.ndarray, stem: int | None = None) -> tuple
         inside[1:-1] = values != 0
         edges = np.flatnonzero(np.diff(inside))
         starts, ends = edges[::2], edges[1::2]
-        if stem:
-            ends = np.minimum(ends, starts + stem)
         sums = np.concatenate([[np.uint64(0)], np.cumsum(values * powers(BASE, len(values)), dtype=np.uint64)])
         hashes = mix((sums[ends] - sums[starts]) * powers(INVERSE, len(values) + 1)[starts])
         found.append((hashes, starts + start, ends + start))
@@ -100,6 +98,44 @@ def hash_words(data: bytes, table: np.ndarray, stem: int | None = None) -> tuple
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """For each character 0 if it separates, 1 if it belongs to words, else the characters of a term of its script."""
+    categories = [unicodedata.category(chr(point)) for point in range(0x40000)]
+    kinds = np.array([1 if x[0] in "LMN" else 2 if x == "So" else 0 for x in categories], dtype=np.uint8)
+    for first, last, width in _UNSPACED:
+        part = kinds[first:last + 1]
+        part[part > 0] = width
+    return kinds
+
+
+def hash_terms(text: str) -> np.ndarray:
+    """Hashes of the terms of a text in any script, in lower case and in order.
+
+    A term is a whole word of letters, marks and digits. Runs of symbols, and of
+    scripts without blanks between words, give overlapping terms of a few characters.
+    """
+    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    kinds = _kinds()[np.minimum(points, 0x3FFFF)]
+    found, start = [np.empty(0, np.uint64)], 0
+    while start < len(points):
+        end = min(len(points), start + SLICE)
+        while end < len(points) and kinds[end] and kinds[end] == kinds[end - 1]:
+            end += 1
+        kind, values = kinds[start:end], mix(points[start:end].astype(np.uint64) + np.uint64(1))
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(kind)) + 1, [len(kind)]])
+        full = kind[edges[:-1]] > 0
+        first, last = edges[:-1][full], edges[1:][full]
+        width = np.where(kind[first] == 1, last - first, kind[first])
+        n = np.maximum(1, last - first - width + 1)
+        starts = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        ends = np.minimum(starts + np.repeat(width, n), np.repeat(last, n))
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(values * powers(BASE, len(values)), dtype=np.uint64)])
+        found.append(mix((sums[ends] - sums[starts]) * powers(INVERSE, len(values) + 1)[starts]))
+        start = end
+    return np.concatenate(found)
+
+
 def hash_texts(texts: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, and offsets: text i has the words from offsets[i] to offsets[i + 1]."""
     hashes, starts, _ = hash_words(b"\n".join(texts), table)
