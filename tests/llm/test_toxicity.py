@@ -19,3 +19,24 @@ def test_terms_do_not_depend_on_their_place():
     alone = words.hash_terms("Straße")
     assert words.hash_terms("¿Die STRASSE, straße!").tolist()[-1:] == alone.tolist()
     assert len(words.hash_terms("")) == len(words.hash_terms(" ,。!")) == 0
+
+
+def test_all_toxic_words_with_evidence_count(spark):
+    # Words and labels are made up for the test: each of 150 toxic words stands in 20 documents.
+    chance = random.Random(5)
+    plain = [f"plain{i}" for i in range(400)]
+    toxic = [f"toxic{i}" for i in range(150)]
+
+    def text(*own):
+        found = [*chance.sample(plain, 20), *own]
+        chance.shuffle(found)
+        return " ".join(found)
+
+    rows = [(i, text(*(toxic[(5 * i + k) % 150] for k in range(5))), "en", 1) for i in range(600)]
+    rows += [(i, text(), "en", 0) for i in range(600, 1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    new = [(i, text(*(toxic[(i + 31 * k) % 150] for k in range(5)))) for i in range(150)] + [(i, text()) for i in range(150, 300)]
+    scores = {row["doc_id"]: row["score"] for row in toxicity.score_toxicity(
+        spark.createDataFrame(new, "doc_id long, text string"), toxicity.train(docs, docs.select("doc_id", "toxic"))).collect()}
+    assert sum(scores[i] >= 0.5 for i in range(150)) >= 140
+    assert sum(scores[i] >= 0.5 for i in range(150, 300)) <= 10

@@ -1,69 +1,64 @@
 """Score documents for toxicity by compression distance.
 
-Texts are coded first: each stem, a whole word or a few characters of a script
-without blanks, becomes eight bytes, so that a compressor can match whole stems only. Two zstandard dictionaries are
-made from labelled text in this code: one holds the stems that mark toxic
-documents, the other those that mark ordinary ones; frequent stems stand in
-both, at the same place. A text is cut into windows. A window that the toxic
-dictionary compresses better speaks for toxicity; how many bytes are saved over
-the whole text, and how often, is turned into a probability by weights and a
-threshold fitted to labelled documents.
+Texts are coded first: each term, a whole word or a few characters of a script
+without blanks, becomes eight bytes, so that a compressor can match whole terms
+only. Two zstandard dictionaries are made from labelled text in this code: one
+holds all terms that mark toxic documents, the other all that mark ordinary
+ones. Evidence for a term is weighed within each language. A text is cut into
+windows. A window that the toxic dictionary compresses better speaks for
+toxicity; how many bytes are saved over the whole text, and how often, is
+turned into a probability by weights and a threshold. These, and the least
+evidence, are fitted to labelled documents under dictionaries made without them.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm.tables import small, stored
-from vidpulse.llm.words import as_bytes, hash_terms, slices
+from vidpulse.llm.words import hash_terms, slices
 from vidpulse.sources.tables import read_table
 
 # Labelled documents to learn from, per class, chosen by a hash of their id.
 DOCS_PER_CLASS = 10_000
-# Stems of a window.
+# Terms of a window.
 WINDOW = 8
-MARKERS = 64
-SHARED = 300
-# Least log-likelihood ratio, and documents, for a stem that marks a class.
-EVIDENCE = 20.0
-MIN_DOCS = 5
+# Least log-likelihood ratios to choose from for a term that marks a class.
+EVIDENCE = (3.0, 6.0, 12.0)
+FOLDS = 4
 # Stands before each window and in both dictionaries, so that every window is
 # long enough for the compressor to look for matches.
 _LEAD = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ[]{}"
 
 
-def stems(text: bytes) -> np.ndarray:
-    """The words, and parts of text without blanks, coded as numbers."""
-    return hash_terms(text.decode())
-
-
 class Compressors:
     """Window lengths under the two dictionaries."""
 
-    def __init__(self, toxic: list[int], ordinary: list[int], shared: list[int]):
-        settings = zstandard.ZstdCompressionParameters.from_level(
-            1, source_size=8 * WINDOW + len(_LEAD), dict_size=8192, min_match=6, strategy=zstandard.STRATEGY_FAST,
-            write_content_size=False, write_dict_id=False)
-        # Both are equally long, so that shared stems are equally far from a window.
+    def __init__(self, toxic: list[int], ordinary: list[int]):
+        # Both are equally long, so that matches cost the same.
         longest = max(len(toxic), len(ordinary), 1)
+        size = 8 * (longest + WINDOW) + 2 * len(_LEAD)
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            1, source_size=8 * WINDOW + len(_LEAD), dict_size=size, min_match=6, strategy=zstandard.STRATEGY_FAST,
+            window_log=max(13, size.bit_length()), hash_log=max(13, size.bit_length() + 1), write_content_size=False, write_dict_id=False)
         unused = np.arange(longest, dtype=np.uint64)
         self.toxic, self.ordinary = (
             zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
-                b"".join([unused[len(own):].tobytes(), np.array([*own, *shared], dtype=np.uint64).tobytes(), _LEAD]),
+                b"".join([unused[len(own):].tobytes(), np.array(own, dtype=np.uint64).tobytes(), _LEAD]),
                 dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress
             for own in (toxic, ordinary))
 
-    def distance(self, text: bytes) -> list[float]:
+    def distance(self, text: str | None) -> list[float]:
         """Bytes saved per window, the share of windows that save some, and the number of these (logarithm)."""
-        coded, size = stems(text).tobytes(), 8 * WINDOW
+        coded, size = hash_terms(text or "").tobytes(), 8 * WINDOW
         saved = np.array([len(self.ordinary(window)) - len(self.toxic(window))
                           for window in (_LEAD + coded[i:i + size] for i in range(0, max(1, len(coded)), size))])
         some = saved >= 3
@@ -73,7 +68,7 @@ class Compressors:
 class Model:
     """Dictionaries' contents and the weights of the distances; without both classes, a constant score."""
 
-    def __init__(self, dictionaries: tuple[list[int], list[int], list[int]] | None, weights: np.ndarray):
+    def __init__(self, dictionaries: tuple[list[int], list[int]] | None, weights: np.ndarray):
         self.dictionaries, self.weights = dictionaries, weights
 
     def scorer(self):
@@ -83,8 +78,8 @@ class Model:
         return lambda text: float(1 / (1 + np.exp(-np.clip(self.weights[0] + self.weights[1:] @ distance(text), -500, 500))))
 
 
-def fit(distances: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic weights (constant first), shifted so that 0.5 is the threshold with the best F1 on these rows."""
+def fit(distances: np.ndarray, toxic: np.ndarray) -> tuple[float, np.ndarray]:
+    """The best F1 on these rows, and logistic weights (constant first), shifted so that 0.5 is its threshold."""
     x, scale = np.c_[np.ones(len(toxic)), distances], np.r_[1.0, distances.std(axis=0) + 1e-9]
     x /= scale
     weights = np.zeros(x.shape[1])
@@ -103,64 +98,65 @@ def fit(distances: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     best = int(f1.argmax())
     border = scores[order[best]] if best + 1 == len(order) else (scores[order[best]] + scores[order[best + 1]]) / 2
     weights[0] -= border
-    return weights / scale
+    return float(f1[best]), weights / scale
 
 
-def _marks(rows: list[tuple[int, int, int]], own: int, sizes: tuple[int, int]) -> list[int]:
-    """The stems that stand in more documents of class ``own`` than chance allows, strongest first."""
-    found = []
-    for stem, *counts in rows:
-        here, there = counts[own], counts[1 - own]
-        mean = (here + there) / sum(sizes)
-        if here >= MIN_DOCS and here / sizes[own] > mean:
-            evidence = here * math.log(here / sizes[own] / mean) + (there * math.log(there / sizes[1 - own] / mean) if there else 0)
-            if evidence >= EVIDENCE:
-                found.append((-evidence, stem))
-    return [stem for _, stem in sorted(found)[:MARKERS]]
+def _evidence(counts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(version, term, evidence): log-likelihood ratios summed over languages, below 0 for what marks ordinary text."""
+    ratio = lambda n, size: F.coalesce(F.col(n) * F.ln(F.try_divide(F.col(n) * (F.col("all0") + F.col("all1")), F.col(size) * (F.col("n0") + F.col("n1")))), F.lit(0.0))
+    sign = F.when(F.col("n1") * F.col("all0") > F.col("n0") * F.col("all1"), 1).otherwise(-1)
+    return (counts.join(F.broadcast(sizes), ["version", "lang"]).groupBy("version", "term")
+            .agg(F.round(F.sum(sign * (ratio("n0", "all0") + ratio("n1", "all1"))), 6).alias("evidence")))
 
 
 def train(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLASS) -> Model:
-    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic: 0 or 1); rows without label teach nothing."""
+    """Learn from ``docs`` (doc_id, text and, if there is one, lang) and ``labels`` (doc_id, toxic: 0 or 1); rows without label teach nothing."""
     labels = labels.where("toxic in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").cast("int").alias("toxic"))
     counted = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     if len(counted) < 2:
         return Model(None, np.array([float(max(counted, default=0))]))
     share = F.when(F.col("toxic") == 1, min(1.0, docs_per_class / counted[1])).otherwise(min(1.0, docs_per_class / counted[0]))
     chosen = stored(labels.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000), "labels")
-    sample = stored(docs.select("doc_id", "text").join(small(chosen), F.col("doc_id") == F.col("_id")).select("text", "toxic"), "labelled")
+    lang = F.coalesce(F.col("lang"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    fold = F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(FOLDS)).cast("int")
+    sample = stored(docs.select("doc_id", "text", lang.alias("lang")).join(small(chosen), F.col("doc_id") == F.col("_id"))
+                    .select("text", "lang", fold.alias("fold"), "toxic"), "labelled")
+    if sample.select("toxic").distinct().count() < 2:
+        return Model(None, np.array([float(sample.where("toxic = 1").count() > 0)]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (Counter(), Counter())
+        found = defaultdict(Counter)
         for batch in slices(batches, 0):
-            for text, toxic in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-                found[toxic].update(np.unique(stems(text)).view(np.int64).tolist())
-        known = list(found[0] | found[1])
-        yield pa.record_batch([pa.array(known, pa.int64()), *(pa.array([c[s] for s in known], pa.int64()) for c in found)],
-                              names=["stem", "n0", "n1"])
-
-    sizes = tuple(sample.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first())
-    if not all(sizes):
-        return Model(None, np.array([float(sizes[1] > 0)]))
-    counts = stored(sample.mapInArrow(count, "stem long, n0 long, n1 long").groupBy("stem")
-                    .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "stems")
-
-    def first(order: Column, n: int) -> list[tuple[int, int, int]]:
-        return [(row["stem"] % (1 << 64), row["n0"], row["n1"]) for row in counts.orderBy(order.desc(), "stem").limit(n).collect()]
-
-    telling = first(F.abs(F.col("n1") / sizes[1] - F.col("n0") / sizes[0]), 20 * MARKERS)
-    toxic, ordinary = _marks(telling, 1, sizes), _marks(telling, 0, sizes)
-    frequent = [stem for stem, _, _ in first(F.col("n0"), SHARED + 2 * MARKERS) if stem not in toxic and stem not in ordinary]
-    dictionaries = toxic, ordinary, frequent[:SHARED]
+            for text, *group in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                found[tuple(group)].update(np.unique(hash_terms(text or "")).view(np.int64).tolist())
+        for (lang, fold, toxic), terms in found.items():
+            yield pa.record_batch([pa.array([lang] * len(terms), pa.string()), pa.array([fold] * len(terms), pa.int32()), pa.array([toxic] * len(terms), pa.int32()),
+                                   pa.array(list(terms), pa.int64()), pa.array(list(terms.values()), pa.int64())], names=["lang", "fold", "toxic", "term", "n"])
+
+    # Version i of the dictionaries is made without fold i, the last one from all.
+    version = F.explode(F.filter(F.sequence(F.lit(0), F.lit(FOLDS)), lambda i: i != F.col("fold"))).alias("version")
+    by_class = lambda n, name: [F.sum(F.when(F.col("toxic") == i, n).otherwise(0)).alias(f"{name}{i}") for i in (0, 1)]
+    counts = (sample.mapInArrow(count, "lang string, fold int, toxic int, term long, n long").select("*", version)
+              .groupBy("version", "lang", "term").agg(*by_class(F.col("n"), "n")))
+    sizes = stored(sample.select("lang", "toxic", version).groupBy("version", "lang").agg(*by_class(F.lit(1), "all")), "sizes")
+    telling = _evidence(counts, sizes).where(F.abs("evidence") >= min(EVIDENCE)).orderBy("version", F.abs("evidence"), "term").collect()
+    marks = [[(row["term"] % (1 << 64), row["evidence"]) for row in telling if row["version"] == i] for i in range(FOLDS + 1)]
+
+    def dictionaries(version: int, least: float) -> tuple[list[int], list[int]]:
+        return [term for term, x in marks[version] if x >= least], [term for term, x in marks[version] if x <= -least]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distance = Compressors(*dictionaries).distance
+        ways = [[Compressors(*dictionaries(i, least)).distance for least in EVIDENCE] for i in range(FOLDS)]
         for batch in slices(batches, 0):
-            yield pa.record_batch([pa.array([distance(text) for text in as_bytes(batch.column(0))], pa.list_(pa.float64())), batch.column(1)],
-                                  names=["distances", "toxic"])
+            found = [[x for distance in ways[fold] for x in distance(text)] for text, fold in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            yield pa.record_batch([pa.array(found, pa.list_(pa.float64())), batch.column(3)], names=["distances", "toxic"])
 
     # In a fixed order, so that reruns give the same weights.
     rows = sorted(tuple(row) for row in sample.mapInArrow(measure, "distances array<double>, toxic int").collect())
-    return Model(dictionaries, fit(np.array([row[0] for row in rows]), np.array([row[1] for row in rows], dtype=float)))
+    distances, toxic = np.array([row[0] for row in rows]), np.array([row[1] for row in rows], dtype=float)
+    fits = [fit(part, toxic) for part in np.split(distances, len(EVIDENCE), axis=1)]
+    best = max(range(len(fits)), key=lambda i: fits[i][0])
+    return Model(dictionaries(FOLDS, EVIDENCE[best]), fits[best][1])
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
@@ -169,7 +165,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = model.scorer()
         for batch in slices(batches):
-            yield pa.record_batch([batch.column(0), pa.array([scorer(text) for text in as_bytes(batch.column(1))], pa.float64())],
+            yield pa.record_batch([batch.column(0), pa.array([scorer(text) for text in batch.column(1).to_pylist()], pa.float64())],
                                   names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
