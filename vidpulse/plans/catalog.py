@@ -72,5 +72,7 @@ QUERIES.update({
     "stream_hourly_profile": streams.stream_hourly_profile,
     "stream_snapshot_table": streams.stream_snapshot_table,
     "stream_response_ingest": streams.stream_response_ingest,
+    "live_response_ingest": streams.live_response_ingest,
     "dashboard_feed": streams.dashboard_feed,
+    "combined_dashboard": streams.combined_dashboard,
 })

@@ -10,6 +10,7 @@ and without draining.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vidpulse.functions import DEFAULT_TZ
 from vidpulse.operators.windows import HOUR_WINDOW, LIVE_WINDOW
@@ -22,7 +23,9 @@ from vidpulse.sources.tables import read_table, stream_table
 from vidpulse.streaming import comments as comment_streams
 from vidpulse.streaming import feeds as serving
 from vidpulse.streaming import ingest as ingest_streams
+from vidpulse.streaming import pairing
 from vidpulse.streaming import views as view_streams
+from vidpulse.streaming.dashboard import Dashboard
 from vidpulse.streaming.runner import read_latest_batch, read_output
 
 TIMELINE_LIST = "timeline"
@@ -128,13 +131,26 @@ def stream_snapshot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_output(spark, out + "/snapshots", SNAPSHOT_COLUMNS)
 
 
+def _ingested(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The store that the stored responses give when both kinds arrive as streams."""
+    out = scratch_dir(spark, name)
+    pairing.live_response_ingest(stream_table(spark, tables_dir, "video_responses"), stream_table(spark, tables_dir, "bullet_responses"),
+                                 out + "/store", out + "/checkpoint")
+    write_parquet(pairing.stored_dimension(spark, out + "/store", read_table(spark, tables_dir, "video_dim")), out + "/video_dim")
+    return out + "/store"
+
+
 def stream_response_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polls ingested as they arrive into snapshots, new comments and new videos."""
-    out = scratch_dir(spark, "stream_response_ingest")
-    ingest_streams.stream_response_ingest(
-        stream_table(spark, tables_dir, "video_responses"), read_table(spark, tables_dir, "bullet_responses"),
-        read_table(spark, tables_dir, "video_dim"), out + "/store", out + "/checkpoint")
-    return ingest_streams.read_snapshots(spark, out + "/store")
+    return pairing.stored_snapshots(spark, _ingested(spark, tables_dir, "stream_response_ingest")).select(*SNAPSHOT_COLUMNS)
+
+
+def live_response_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each poll whose comment document arrived, with its views and how many of its comments were new."""
+    store = _ingested(spark, tables_dir, "live_response_ingest")
+    new = pairing.stored_comments(spark, store).groupBy("fetch_id").agg(F.count("*").alias("new_count"))
+    return pairing.stored_snapshots(spark, store).join(new, "fetch_id", "left").select(
+        "fetch_id", "video_id", "ts_ms", "views", "comment_count", F.coalesce("new_count", F.lit(0)).alias("new_count"))
 
 
 def dashboard_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,3 +161,14 @@ def dashboard_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     serving.serve_results(spark, out + "/results", "metrics", out + "/serving", out + "/checkpoint", keep=10)
     current = serving.current_serving(spark, out + "/serving")
     return current.select("window_end_ms", "video_id", "total_views", "growth")
+
+
+def combined_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every chart's points from one table: watched videos' latest windows, comments by hour and the comment timeline."""
+    watchlist = read_table(spark, tables_dir, "watchlist")
+    board = Dashboard(spark, scratch_dir(spark, "combined_dashboard"))
+    board.follow_views(stream_table(spark, tables_dir, "view_snapshots"), watchlist, LIVE_LIST)
+    board.follow_comments(stream_table(spark, tables_dir, "bullet_comments"), watchlist, TIMELINE_LIST, lambda: read_table(spark, tables_dir, "video_dim"))
+    board.wait_for_input()
+    board.stop()
+    return board.points()

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidpulse.operators.comparison import latest_windows
 from vidpulse.sources import feeds
+from vidpulse.sources.store import read_if_there
 from vidpulse.streaming.runner import BATCH, drain
 
 VERSION = "version"
@@ -15,18 +15,16 @@ VERSION = "version"
 
 def serving_version(spark: SparkSession, path: str, version: int) -> DataFrame | None:
     """One version of a versioned serving table; only that version's folder is read."""
-    try:
-        versions = spark.read.parquet(path)
-    except AnalysisException:
+    versions = read_if_there(spark, path)
+    if versions is None:
         return None
     return versions.where(F.col(VERSION) == version).drop(VERSION)
 
 
 def current_serving(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest version of a versioned serving table."""
-    try:
-        versions = spark.read.parquet(path)
-    except AnalysisException:
+    versions = read_if_there(spark, path)
+    if versions is None:
         return None
     newest = versions.agg(F.max(VERSION).alias(VERSION))
     return versions.join(newest, VERSION, "left_semi").drop(VERSION)

@@ -59,7 +59,9 @@ def video_bucket(buckets: int = BUCKETS):
 def stream_response_ingest(video_responses: DataFrame, comment_responses: DataFrame, video_dim: DataFrame,
                            store: str, checkpoint: str, buckets: int = BUCKETS,
                            seen_by_fingerprint: bool = False, copies_within: str | None = None) -> None:
-    """Ingest polls as they arrive: snapshots, unseen comments and unseen videos.
+    """Ingest polls as they arrive, where their comment documents are stored before them.
+
+    See :mod:`vidpulse.streaming.pairing` for documents that may come later.
 
     ``video_responses`` is a stream; ``comment_responses`` (the documents of
     the same polls) and ``video_dim`` are tables. Repeated copies of a poll
@@ -100,11 +102,13 @@ def stream_response_ingest(video_responses: DataFrame, comment_responses: DataFr
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = rsp.parse_video_responses(batch).persist()
-        kept = rsp.kept_polls(parsed, comment_responses, ("video_id", "fetched_ms", *rsp.COUNTERS, *rsp.DESCRIPTIVE))
+        # Only the documents of this batch's polls are parsed.
+        documents = comment_responses.join(parsed.select("fetch_id"), "fetch_id", "left_semi")
+        kept = rsp.kept_polls(parsed, documents, ("video_id", "fetched_ms", *rsp.COUNTERS, *rsp.DESCRIPTIVE))
         write_batch(rsp.snapshots_from_polls(kept, keep_fetch_id=True), f"{store}/snapshots", batch_id)
         write_batch(rsp.reply_rejects(parsed), f"{store}/rejects", batch_id)
 
-        elements = rsp.poll_elements(parsed, comment_responses).withColumn("bucket", video_bucket(buckets)).persist()
+        elements = rsp.poll_elements(parsed, documents).withColumn("bucket", video_bucket(buckets)).persist()
         touched = [r.bucket for r in elements.select("bucket").distinct().collect()]
         if seen_by_fingerprint:
             comments = _unseen_by_fingerprint(spark, elements, f"{store}/seen", batch_id, touched, buckets)
@@ -164,7 +168,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Follow a folder of rolled text log files as a stream of ``line`` rows.
 
-    Lines end at '\\n', '\\r\\n' or '\\r', so a line written with a trailing
-    carriage return arrives without it.
+    Lines end at '\\n' or '\\r\\n'. Other carriage returns are part of the line.
     """
-    return spark.readStream.text(folder).withColumnRenamed("value", "line")
+    lines = spark.readStream.option("lineSep", "\n").text(folder)
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("line"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from vidpulse.sources.store import read_if_there
+
 BATCH = "batch"
 
 
@@ -31,6 +32,17 @@ def drain(writer: DataStreamWriter, checkpoint: str, available_now: bool = True)
     return query
 
 
+def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Run a stream in the background, with a batch about every ``every``, until ``stop()`` is called on the result.
+
+    Without ``every`` the stream ends when it has read all that is there, and
+    so does this call. Either way it resumes from ``checkpoint``.
+    """
+    if every is None:
+        return drain(writer, checkpoint)
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch under ``path/batch=<id>``, replacing only that batch's earlier files."""
     (df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
@@ -41,11 +53,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows written by ``write_batch`` (only batches before ``before`` if given); None if none yet."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if before is not None:
+    df = read_if_there(spark, path)
+    if df is not None and before is not None:
         df = df.where(F.col(BATCH) < before)
     return df
 
