@@ -96,3 +96,18 @@ def test_append_log_and_load_results_by_layout(spark, tmp_path):
 def test_malformed_feed_lines_read_as_no_rows(spark):
     lines = spark.createDataFrame([("views", "1,2"), ("views", "")], "feed string, line string")
     assert feeds.parse_metric_feeds(lines).count() == 0
+
+
+def test_percent_divides_before_it_multiplies_only_where_asked(spark):
+    from vidpulse.functions import share_percent
+    metrics = spark.createDataFrame([(60_000, 7, 800, 29)], "window_end_ms long, video_id long, total_views long, growth long")
+    for way, text in (({}, "3.63"), ({"percent": share_percent}, "3.62")):
+        lines = feeds.metric_feed_lines(metrics, **way)
+        assert [row["line"] for row in lines.where("feed = 'ratio'").collect()] == [f"7,{text},60000"]
+
+
+def test_plus_signs_of_offsets_only_where_asked(spark):
+    from vidpulse.sources import logs
+    lines = spark.createDataFrame([("1,+2.5,hi,3",)], "line string")
+    assert logs.comment_rows(logs.parse_comment_lines(lines)).count() == 0
+    assert [row["offset_s"] for row in logs.comment_rows(logs.parse_comment_lines(lines, plus=True)).collect()] == [2.5]

@@ -112,3 +112,11 @@ def test_timeline_feed_serves_every_line_once_across_producer_batches_and_restar
     def key(row):
         return tuple((v is None, v) for v in row)
     assert sorted(served.select(*cols).collect(), key=key) == sorted(expected.collect(), key=key)
+
+
+def test_timeline_feed_keeps_every_line_of_a_plain_folder(spark, tmp_path):
+    lines_dir, out, ck = str(tmp_path / "lines"), str(tmp_path / "serving"), str(tmp_path / "ck")
+    for text in ("0.15,5,1,3,x,y", ",6,2,0,"):
+        spark.createDataFrame([(text,)], "line string").write.mode("append").text(lines_dir)
+        serving.serve_results(spark, lines_dir, "timeline", out, ck)
+    assert sorted(row["posted_s"] for row in spark.read.parquet(out).collect()) == [5, 6]

@@ -53,13 +53,13 @@ def test_hourly_profile_stream_restart_does_not_double_count(spark, tmp_path):
 
 def test_followed_log_delivers_each_line_once_across_restarts(spark, tmp_path):
     folder, out, ck = str(tmp_path / "log"), str(tmp_path / "out"), str(tmp_path / "ck")
-    texts = [f"{i},1,1,1,1,1,1,{i}" for i in range(20)] + ["dup", "dup", "x\r"]
+    texts = [f"{i},1,1,1,1,1,1,{i}" for i in range(20)] + ["dup", "dup", "x\r", "a\rb"]
     for i in range(3):
         spark.createDataFrame([(t,) for t in texts[i::3]], LOG_LINES).coalesce(1).write.mode("append").text(folder)
         ingest_streams.follow_log(ingest_streams.log_lines(spark, folder), out, ck)
         ingest_streams.follow_log(ingest_streams.log_lines(spark, folder), out, ck)
     got = sorted(r.line for r in spark.read.parquet(out).collect())
-    assert got == sorted(t.rstrip("\r") for t in texts)
+    assert got == sorted(t.rstrip("\r") for t in texts) and "a\rb" in got
 
 
 def test_snapshot_table_stream_quarantines_and_survives_restart(spark, tmp_path):

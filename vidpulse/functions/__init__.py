@@ -9,6 +9,7 @@ from vidpulse.functions.numbers import (
     percent_text,
     plain_decimal_text,
     round2,
+    share_percent,
     two_decimals_text,
 )
 from vidpulse.functions.text import (
@@ -32,5 +33,5 @@ __all__ = [
     "COMMENT_ELEMENT", "DECIMAL_TEXT", "DEFAULT_TZ", "INT64_TEXT", "calendar_seconds", "comment_element_count",
     "day_type", "decimal_or_null", "hour_label", "length_band", "local_clock",
     "local_datetime_text", "local_from_millis", "local_from_seconds", "long_or_null",
-    "percent_of", "percent_text", "plain_decimal_text", "round2", "two_decimals_text", "utf16_length",
+    "percent_of", "percent_text", "plain_decimal_text", "round2", "share_percent", "two_decimals_text", "utf16_length",
 ]

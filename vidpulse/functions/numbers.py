@@ -21,9 +21,9 @@ def long_or_null(text: Column) -> Column:
     return F.when(text.rlike(INT64_TEXT), text.try_cast("bigint"))
 
 
-def decimal_or_null(text: Column) -> Column:
-    """The text as a double when it is a plain decimal (optional minus, digits, optional fraction)."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+def decimal_or_null(text: Column, plus: bool = False) -> Column:
+    """The text as a double when it is a plain decimal: optional minus (with ``plus`` either sign), digits, optional fraction."""
+    return F.when(text.rlike(DECIMAL_TEXT.replace("-?", "[+-]?") if plus else DECIMAL_TEXT), text.try_cast("double"))
 
 
 def round2(value: Column) -> Column:
@@ -45,6 +45,11 @@ def percent_of(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
 
 
+def share_percent(part: Column, whole: Column) -> Column:
+    """100 * (part / whole), divided first: 29 of 800 is just below 3.625 then. NULL when ``whole`` is 0."""
+    return F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)
+
+
 def percent_text(ratio: Column) -> Column:
     """100 * ratio with exactly two decimals and no sign; 'NaN' when the ratio is NULL."""
     return two_decimals_text(ratio * F.lit(100.0), "NaN")

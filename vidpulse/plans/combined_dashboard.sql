@@ -12,7 +12,7 @@ WITH s AS (
 )
 SELECT 'views' AS chart, video_id::VARCHAR AS series, x::DOUBLE AS x, high::DOUBLE AS y FROM recent
 UNION ALL SELECT 'growth', video_id::VARCHAR, x::DOUBLE, (high - low)::DOUBLE FROM recent
-UNION ALL SELECT 'ratio', video_id::VARCHAR, x::DOUBLE, round((100.0::DOUBLE * (high - low) / nullif(high, 0))::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE FROM recent
+UNION ALL SELECT 'ratio', video_id::VARCHAR, x::DOUBLE, round((100.0::DOUBLE * ((high - low)::DOUBLE / nullif(high, 0)::DOUBLE))::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE FROM recent
 UNION ALL SELECT 'hours', CASE WHEN isodow(t) > 5 THEN 'weekend' ELSE 'workday' END, hour(t)::DOUBLE, count(*)::DOUBLE FROM c GROUP BY ALL
 UNION ALL SELECT 'timeline', b.video_id::VARCHAR, round((b.offset_s / nullif(d.duration_s, 0))::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE, b.posted_s::DOUBLE
 FROM bullet_comments b LEFT JOIN video_dim d ON d.video_id = b.video_id

@@ -8,7 +8,7 @@ WITH p AS (
   FROM bullet_log
 ), c AS (
   SELECT CASE WHEN regexp_full_match(a, '[+-]?[0-9]+') THEN TRY_CAST(a AS BIGINT) END AS video_id,
-         CASE WHEN regexp_full_match(o, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(o AS DOUBLE) END AS offset_s,
+         CASE WHEN regexp_full_match(o, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(o AS DOUBLE) END AS offset_s,
          content,
          CASE WHEN regexp_full_match(z, '[+-]?[0-9]+') THEN TRY_CAST(z AS BIGINT) END AS posted_s,
          has_fields

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from vidpulse.functions import DEFAULT_TZ
 from vidpulse.operators.windows import HOUR_WINDOW, LIVE_WINDOW
 from vidpulse.plans.views import LIVE_LIST, live_metrics
-from vidpulse.schemas import SNAPSHOT_COLUMNS
+from vidpulse.schemas import SNAPSHOT_COLUMNS, VIEW_SNAPSHOTS
 from vidpulse.session import scratch_dir
 from vidpulse.sources import logs
 from vidpulse.sources.store import write_parquet
-from vidpulse.sources.tables import read_table, stream_table
+from vidpulse.sources.tables import read_table, stream_parquet, stream_table
 from vidpulse.streaming import comments as comment_streams
 from vidpulse.streaming import feeds as serving
 from vidpulse.streaming import ingest as ingest_streams
@@ -68,14 +68,13 @@ def stream_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_view_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live job: follow the counter log, compare the live list per closed window, write the feeds.
 
-    Two queries follow the log: one quarantines lines that fail the layout,
-    the other parses the good ones and runs the windowed comparison, writing
-    the comparison rows and the three text feeds per micro-batch.
+    Two queries: one reads the log into typed rows and quarantines the lines
+    that fail the layout, the other follows the typed rows and writes the
+    comparison of each closed window and the three text feeds.
     """
     out = scratch_dir(spark, "live_view_comparison")
-    lines = stream_table(spark, tables_dir, "stat_log")
-    ingest_streams.quarantine_lines(lines, logs.parse_stat_lines, out + "/rejects", out + "/checkpoint-rejects")
-    rows = logs.stat_rows(logs.parse_stat_lines(lines))
+    ingest_streams.stream_snapshot_table(stream_table(spark, tables_dir, "stat_log"), out + "/rows", out + "/rejects", out + "/checkpoint-rows")
+    rows = stream_parquet(spark, out + "/rows", VIEW_SNAPSHOTS)
     view_streams.stream_comparison(rows, read_table(spark, tables_dir, "watchlist"), LIVE_LIST,
                                    out + "/comparison", out + "/checkpoint", feeds_out=out + "/feeds")
     return read_output(spark, out + "/comparison", view_streams.COMPARISON_COLUMNS)
@@ -94,13 +93,10 @@ def stream_comment_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def comment_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timeline of the watched videos from the comment log, quarantining bad lines."""
     out = scratch_dir(spark, "comment_timeline_job")
-    lines = stream_table(spark, tables_dir, "bullet_log")
-    ingest_streams.quarantine_lines(lines, logs.parse_comment_lines, out + "/rejects", out + "/checkpoint-rejects")
-    rows = logs.comment_rows(logs.parse_comment_lines(lines))
     comment_streams.stream_comment_timeline(
-        rows, read_table(spark, tables_dir, "watchlist"), TIMELINE_LIST,
-        lambda: read_table(spark, tables_dir, "video_dim"),
-        out + "/timeline", out + "/checkpoint", lines_out=out + "/lines")
+        stream_table(spark, tables_dir, "bullet_log"), read_table(spark, tables_dir, "watchlist"), TIMELINE_LIST,
+        lambda: read_table(spark, tables_dir, "video_dim"), out + "/timeline", out + "/checkpoint", lines_out=out + "/lines",
+        parse=lambda lines: logs.parse_comment_lines(lines, plus=True), rejects_out=out + "/rejects")
     return read_output(spark, out + "/timeline", TIMELINE_COLUMNS)
 
 

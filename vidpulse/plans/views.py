@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.functions import DEFAULT_TZ
+from vidpulse.functions import DEFAULT_TZ, share_percent
 from vidpulse.operators import comparison, ranking
 from vidpulse.operators.watchlist import select_videos, watched
 from vidpulse.operators.windows import (
@@ -164,14 +164,10 @@ def replay_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("page", "window_end_ms", "video_id", "total_views"))
 
 
-def _live_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.metric_feed_lines(live_metrics(spark, tables_dir))
-
-
 def write_metric_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the live list's total, growth and percent feeds; return the lines as written."""
     out = scratch_dir(spark, "metric_feeds")
-    feeds.write_metric_feeds(_live_feed_lines(spark, tables_dir), out, batch_id=0)
+    feeds.write_metric_feeds(feeds.metric_feed_lines(live_metrics(spark, tables_dir), share_percent), out, batch_id=0)
     written = feeds.read_metric_feeds(spark, out)
     window_end = F.get(F.split(F.col("line"), ","), 2).try_cast("bigint")
     return written.select("feed", window_end.alias("window_end_ms"), "line")
@@ -180,5 +176,5 @@ def write_metric_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_metric_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the three metric feeds, then read them back as typed rows."""
     out = scratch_dir(spark, "metric_feeds")
-    feeds.write_metric_feeds(_live_feed_lines(spark, tables_dir), out, batch_id=0)
+    feeds.write_metric_feeds(feeds.metric_feed_lines(live_metrics(spark, tables_dir)), out, batch_id=0)
     return feeds.parse_metric_feeds(feeds.read_metric_feeds(spark, out))

@@ -7,6 +7,7 @@ parse the same layouts back into typed rows.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,19 +73,20 @@ def parse_timeline_lines(lines: DataFrame, carry: list[str] | None = None) -> Da
 FEEDS = ("views", "growth", "ratio")
 
 
-def metric_feed_lines(metrics: DataFrame) -> DataFrame:
+def metric_feed_lines(metrics: DataFrame, percent: Callable[[F.Column, F.Column], F.Column] = percent_of) -> DataFrame:
     """Fan window metrics out to the three feeds, one line per feed and window.
 
     A line is 'video_id,value,window_end_ms' per video with data in the
     window, ids descending, triples joined by commas. Values are the highest
     counter, the growth and the growth percent (two decimals, 'NaN' for a zero
     highest counter). ``metrics`` should hold a bounded set of videos (a
-    watchlist): each window collects one triple per video.
+    watchlist): each window collects one triple per video. ``percent`` says how
+    the growth percent is computed before it is rounded.
     """
     values = F.array(
         F.struct(F.lit("views").alias("feed"), F.col("total_views").cast("string").alias("value")),
         F.struct(F.lit("growth").alias("feed"), F.col("growth").cast("string").alias("value")),
-        F.struct(F.lit("ratio").alias("feed"), two_decimals_text(percent_of(F.col("growth"), F.col("total_views")), "NaN").alias("value")),
+        F.struct(F.lit("ratio").alias("feed"), two_decimals_text(percent(F.col("growth"), F.col("total_views")), "NaN").alias("value")),
     )
     triples = metrics.select("window_end_ms", "video_id", F.inline(values))
     triples = triples.select("feed", "window_end_ms", F.struct(

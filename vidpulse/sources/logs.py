@@ -36,14 +36,14 @@ def parse_stat_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn(REASON, reason).drop("_n")
 
 
-def parse_comment_lines(lines: DataFrame) -> DataFrame:
+def parse_comment_lines(lines: DataFrame, plus: bool = False) -> DataFrame:
     """Comment-log lines: video_id, offset, content, posted_s; content may hold commas.
 
     The first two fields and the last are fixed and everything between the
     second and the last comma is content, verbatim and possibly empty. reason
     is 'fields' for fewer than three commas and 'number' when the id or the
     posting time is not a strict 64-bit integer or the offset is not an
-    optional minus, digits and an optional fraction.
+    optional minus (with ``plus``, either sign), digits and an optional fraction.
     """
     parts = F.split(F.col("line"), ",", -1)
     n = F.size(parts)
@@ -51,7 +51,7 @@ def parse_comment_lines(lines: DataFrame) -> DataFrame:
         "line",
         n.alias("_n"),
         long_or_null(F.get(parts, 0)).alias("video_id"),
-        decimal_or_null(F.get(parts, 1)).alias("offset_s"),
+        decimal_or_null(F.get(parts, 1), plus).alias("offset_s"),
         F.when(n >= 4, F.array_join(F.slice(parts, 3, n - 3), ",")).alias("content"),
         long_or_null(F.get(parts, n - 1)).alias("posted_s"),
     )

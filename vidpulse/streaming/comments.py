@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vidpulse.functions import DEFAULT_TZ
 from vidpulse.operators import comments as ops
 from vidpulse.operators.watchlist import select_videos
-from vidpulse.sources import feeds
+from vidpulse.sources import feeds, logs
 from vidpulse.streaming.runner import drain, write_batch, write_text_batch
 
 TIMELINE_COLUMNS = ["position", "posted_s", "video_id", "content_len", "content"]
@@ -19,7 +19,8 @@ TIMELINE_COLUMNS = ["position", "posted_s", "video_id", "content_len", "content"
 def stream_comment_timeline(comments: DataFrame, watchlist: DataFrame, list_name: str,
                             read_dim: Callable[[], DataFrame], out: str, checkpoint: str,
                             lines_out: str | None = None, every: str = "1 second",
-                            until_drained: bool = True) -> None:
+                            until_drained: bool = True, parse: Callable[[DataFrame], DataFrame] | None = None,
+                            rejects_out: str | None = None) -> None:
     """Enrich arriving comments of the list's videos with timeline position and length.
 
     A processing-time trigger batches the work about every ``every``; the
@@ -27,10 +28,17 @@ def stream_comment_timeline(comments: DataFrame, watchlist: DataFrame, list_name
     each micro-batch (``read_dim``), so videos added to it since the stream
     started get their durations. Rows are stored under the batch id, and
     with ``lines_out`` appended as timeline text lines too.
-    """
-    watched_rows = select_videos(comments, watchlist, list_name)
 
+    With ``parse``, ``comments`` is a stream of log lines instead: each batch is
+    parsed once, and its bad lines go to ``rejects_out``.
+    """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = None
+        if parse is not None:
+            parsed = parse(batch).persist()
+            write_batch(logs.rejected(parsed), rejects_out, batch_id)
+            batch = logs.comment_rows(parsed)
+        batch = select_videos(batch, watchlist, list_name)
         # Only the listed videos' dimension rows take part: a short list, so
         # the lookup is broadcast instead of shuffling the whole dimension.
         dim = select_videos(read_dim(), watchlist, list_name)
@@ -39,8 +47,10 @@ def stream_comment_timeline(comments: DataFrame, watchlist: DataFrame, list_name
         if lines_out is not None:
             write_text_batch(feeds.timeline_lines(timeline), lines_out, batch_id)
         timeline.unpersist()
+        if parsed is not None:
+            parsed.unpersist()
 
-    writer = watched_rows.writeStream.foreachBatch(per_batch).trigger(processingTime=every)
+    writer = comments.writeStream.foreachBatch(per_batch).trigger(processingTime=every)
     drain(writer, checkpoint, available_now=not until_drained)
 
 

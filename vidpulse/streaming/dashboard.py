@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vidpulse.functions import DEFAULT_TZ, percent_of, round2
+from vidpulse.functions import DEFAULT_TZ, round2, share_percent
 from vidpulse.operators import comments as comment_ops
 from vidpulse.operators.comparison import latest_windows
 from vidpulse.operators.watchlist import select_videos
@@ -97,7 +97,7 @@ class Dashboard:
         growth, end = F.try_subtract("highest", "lowest"), F.col("window_end_ms")
         charts = {
             "windows": F.array(_point("views", F.col("video_id"), end, F.col("highest")), _point("growth", F.col("video_id"), end, growth),
-                               _point("ratio", F.col("video_id"), end, round2(percent_of(growth, F.col("highest"))))),
+                               _point("ratio", F.col("video_id"), end, round2(share_percent(growth, F.col("highest"))))),
             "hours": F.array(_point("hours", F.col("day_type"), F.substring("hour_label", 1, 2), F.col("n_comments"))),
             "timeline": F.array(_point("timeline", F.col("video_id"), F.col("position"), F.col("posted_s"))),
         }

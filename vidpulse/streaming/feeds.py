@@ -67,14 +67,16 @@ def serve_timeline_lines(lines: DataFrame, path: str, checkpoint: str) -> None:
     (``batch=<id>`` sub-folders, each appearing whole). Serving rows are
     stored per producer batch, replacing that batch's rows, so a producer
     batch that is rewritten is served once, and a retried serving batch
-    rewrites the same rows.
+    rewrites the same rows. Lines of a plain folder, without such sub-folders,
+    are stored per serving batch.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         producer = F.col(BATCH) if BATCH in batch.columns else F.lit(-1)
-        rows = batch.select(F.col("value").alias("line"), producer.cast("bigint").alias("producer_batch"))
-        (feeds.parse_timeline_lines(rows, carry=["producer_batch"])
+        served = F.lit(-1 if BATCH in batch.columns else batch_id)
+        rows = batch.select(F.col("value").alias("line"), producer.cast("bigint").alias("producer_batch"), served.cast("bigint").alias("served_batch"))
+        (feeds.parse_timeline_lines(rows, carry=["producer_batch", "served_batch"])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("producer_batch").parquet(path))
+         .partitionBy("producer_batch", "served_batch").parquet(path))
 
     drain(lines.writeStream.foreachBatch(per_batch), checkpoint)
 
