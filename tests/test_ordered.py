@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from vidpulse.operators.ordered import numbered, running_max
+from vidpulse.operators.ordered import numbered, running_max, running_sum
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +35,12 @@ def test_highest_value_before_each_row(rows):
     for team, at, value in sorted((row for row in made if row[1] is not None), key=lambda row: row[1]):
         assert found[at, team] == highest
         highest = value if highest is None else max(highest, value)
+
+
+def test_sum_before_each_row_of_a_group(rows):
+    df, made = rows
+    found = {(row["at"], row["team"]): row["before"] for row in running_sum(df.where("at is not null"), "value", ["at"], ["team"], "before").collect()}
+    sums = {}
+    for team, at, value in sorted((row for row in made if row[1] is not None), key=lambda row: row[1]):
+        assert found[at, team] == sums.get(team, 0)
+        sums[team] = sums.get(team, 0) + value

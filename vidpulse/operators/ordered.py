@@ -7,12 +7,12 @@ offset by what the parts before it came to, a table with a row for each part.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,15 +58,29 @@ def numbered(df: DataFrame, group: str, order: list[str], name: str = "position"
             .select(*df.columns, (F.col("_place") + F.coalesce("_before", F.lit(0))).alias(name)))
 
 
+def _running(df: DataFrame, value: str, order: list[str], group: list[str], combine: Callable[[str], Column]) -> DataFrame:
+    """Adds ``_within``, ``combine`` over ``value`` of the rows before each in its part and group, and ``_before``, that of earlier parts."""
+    stored = write_parquet(_parts(df, [*group, *order]), scratch_dir(df.sparkSession, "ordered"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # A row for each part and group in it, so a single task may order those of a group.
+    before = (stored.groupBy("_part", *group).agg(combine(value).alias("_whole")).withColumn("_before", combine("_whole").over(earlier))
+              .drop("_whole"))
+    within = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return stored.withColumn("_within", combine(value).over(within)).join(before, ["_part", *group])
+
+
 def running_max(df: DataFrame, value: str, order: list[str], name: str) -> DataFrame:
     """``df`` with the highest ``value`` of all rows before each by ``order``, null for the first.
 
     ``order`` must tell all rows apart. The rows are written once to the shared folder.
     """
-    stored = write_parquet(_parts(df, order), scratch_dir(df.sparkSession, "ordered"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each part, so a single task may order them.
-    before = stored.groupBy("_part").agg(F.max(value).alias("_highest")).withColumn("_before", F.max("_highest").over(earlier)).drop("_highest")
-    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (stored.withColumn("_within", F.max(value).over(within)).join(F.broadcast(before), "_part")
-            .select(*df.columns, F.greatest("_within", "_before").alias(name)))
+    return _running(df, value, order, [], F.max).select(*df.columns, F.greatest("_within", "_before").alias(name))
+
+
+def running_sum(df: DataFrame, value: str, order: list[str], group: list[str], name: str) -> DataFrame:
+    """``df`` with the sum of ``value`` over all rows before each in its group by ``order``, 0 for the first.
+
+    ``order`` must tell the rows of a group apart. The rows are written once to the shared folder.
+    """
+    none = F.lit(0)
+    return _running(df, value, order, group, F.sum).select(*df.columns, (F.coalesce("_within", none) + F.coalesce("_before", none)).alias(name))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vidpulse.plans import comments, ingest, logs, streams, views
+from vidpulse.plans import comments, ingest, logs, reports, streams, views
 
 QUERIES = {
     "view_window_metrics": views.view_window_metrics,
@@ -75,4 +75,10 @@ QUERIES.update({
     "live_response_ingest": streams.live_response_ingest,
     "dashboard_feed": streams.dashboard_feed,
     "combined_dashboard": streams.combined_dashboard,
+    "stream_late_rows": streams.stream_late_rows,
+    "late_window_corrections": reports.late_window_corrections,
+    "launch_curves": reports.launch_curves,
+    "video_highlights": reports.video_highlights,
+    "tracking_coverage": reports.tracking_coverage,
+    "video_scorecard": reports.video_scorecard,
 })

@@ -23,7 +23,7 @@ from vidpulse.sources.tables import read_table, stream_parquet, stream_table
 from vidpulse.streaming import comments as comment_streams
 from vidpulse.streaming import feeds as serving
 from vidpulse.streaming import ingest as ingest_streams
-from vidpulse.streaming import pairing
+from vidpulse.streaming import lateness, pairing
 from vidpulse.streaming import views as view_streams
 from vidpulse.streaming.dashboard import Dashboard
 from vidpulse.streaming.runner import read_latest_batch, read_output
@@ -168,3 +168,10 @@ def combined_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     board.wait_for_input()
     board.stop()
     return board.points()
+
+
+def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots that arrived after their 5-minute windows were closed, counted per window and video."""
+    out = scratch_dir(spark, "stream_late_rows")
+    lateness.stream_late_rows(stream_table(spark, tables_dir, "snapshot_arrivals"), out, out + "/checkpoint")
+    return lateness.read_late_rows(spark, out)

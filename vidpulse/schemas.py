@@ -22,6 +22,9 @@ VIDEO_RESPONSES = _struct(("fetch_id", L), ("video_id", L), ("fetched_ms", L), (
 BULLET_RESPONSES = _struct(("fetch_id", L), ("cid", L), ("body", S))
 LOG_LINES = _struct(("line", S))
 
+# A delivery of a counter snapshot to storage, with its number and time.
+SNAPSHOT_ARRIVALS = T.StructType([T.StructField("arrival_id", T.LongType()), T.StructField("arrived_ms", T.LongType()), *VIEW_SNAPSHOTS.fields])
+
 TABLES = {
     "view_snapshots": VIEW_SNAPSHOTS,
     "bullet_comments": BULLET_COMMENTS,
@@ -32,6 +35,7 @@ TABLES = {
     "bullet_responses": BULLET_RESPONSES,
     "stat_log": LOG_LINES,
     "bullet_log": LOG_LINES,
+    "snapshot_arrivals": SNAPSHOT_ARRIVALS,
 }
 
 SNAPSHOT_COLUMNS = [f.name for f in VIEW_SNAPSHOTS.fields]
