@@ -36,3 +36,12 @@ def test_leaderboard_ranks_three_metrics_in_one_shuffle(spark, sf0001):
 def test_no_python_evaluation(spark, sf0001, name):
     plan = executed(catalog.QUERIES[name](spark, sf0001))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("name", ["latest_windows", "metric_series", "compare_watchlist", "replay_windows"])
+def test_snapshots_are_scanned_once(spark, sf0001, name, monkeypatch):
+    scans = []
+    write = views.write_parquet
+    monkeypatch.setattr(views, "write_parquet", lambda df, path: scans.append(executed(df).count("view_snapshots.parquet")) or write(df, path))
+    plan = executed(catalog.QUERIES[name](spark, sf0001))
+    assert scans == [1] and "view_snapshots.parquet" not in plan

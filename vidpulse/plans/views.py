@@ -115,7 +115,7 @@ def leaderboard_report(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_T
 
 def latest_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics of the ten most recent hour windows (all windows if fewer)."""
-    return (comparison.latest_windows(hour_metrics(spark, tables_dir), 10)
+    return (comparison.latest_windows(_written(hour_metrics(spark, tables_dir), "hour_metrics"), 10)
             .select("window_end_ms", "video_id", "total_views", "growth"))
 
 
@@ -146,21 +146,26 @@ def live_metrics(spark: SparkSession, tables_dir: str, skip_nulls: bool = True)
     return metrics_from_extremes(window_extremes(rows, *LIVE_WINDOW, skip_nulls=skip_nulls, keys=keys), keys)
 
 
+def _written(metrics: DataFrame, name: str) -> DataFrame:
+    """Window metrics as a table: what looks at them several times then scans the snapshots only once."""
+    return write_parquet(metrics, scratch_dir(metrics.sparkSession, name))
+
+
 def compare_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live watchlist side by side per 5-minute window, NULL where a video has no sample."""
     listed = watched(read_table(spark, tables_dir, "watchlist"), LIVE_LIST)
-    return (comparison.side_by_side(live_metrics(spark, tables_dir), listed)
+    return (comparison.side_by_side(_written(live_metrics(spark, tables_dir), "live_metrics"), listed)
             .select("window_end_ms", "video_id", "total_views", "growth", "growth_pct"))
 
 
 def metric_series(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per live video, total views over the ten latest 5-minute windows, labelled 'HH:mm'."""
-    return comparison.metric_series(live_metrics(spark, tables_dir), "total_views", 10, tz)
+    return comparison.metric_series(_written(live_metrics(spark, tables_dir), "live_metrics"), "total_views", 10, tz)
 
 
 def replay_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live-list window totals numbered by the page that serves them, oldest first."""
-    return (comparison.replay_pages(live_metrics(spark, tables_dir), 10)
+    return (comparison.replay_pages(_written(live_metrics(spark, tables_dir), "live_metrics"), 10)
             .select("page", "window_end_ms", "video_id", "total_views"))
 
 
