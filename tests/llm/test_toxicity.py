@@ -1,8 +1,10 @@
 """Terms of any script, and toxic words beyond the most frequent ones."""
 
+import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from vidpulse.llm import toxicity, words
 
@@ -40,3 +42,17 @@ def test_all_toxic_words_with_evidence_count(spark):
         spark.createDataFrame(new, "doc_id long, text string"), toxicity.train(docs, docs.select("doc_id", "toxic"))).collect()}
     assert sum(scores[i] >= 0.5 for i in range(150)) >= 140
     assert sum(scores[i] >= 0.5 for i in range(150, 300)) <= 10
+
+
+def test_repeated_documents_teach_nothing_new(spark):
+    """Labelled documents that stand five times in the corpus, under ids of their own, do not spoil the score."""
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
+    known = labels.where(~toxicity.held_out())
+    copy = F.explode(F.sequence(F.lit(0), F.lit(4))).alias("copy")
+    again = (F.col("doc_id") * 5 + F.col("copy")).alias("doc_id")
+    model = toxicity.train(docs.select("doc_id", "text", copy).select(again, "text"), known.select("doc_id", "toxic", copy).select(again, "toxic"))
+    assert all(len(text) > 100 for text in (model.dictionaries[0], model.dictionaries[1] + model.dictionaries[2]))
+    rows = toxicity.score_toxicity(docs, model).join(labels.where(toxicity.held_out()), "doc_id").collect()
+    toxic, other = ([row["score"] for row in rows if row["toxic"] == kind] for kind in (1, 0))
+    assert sum((a > b) + (a == b) / 2 for a in toxic for b in other) >= 0.9 * len(toxic) * len(other)

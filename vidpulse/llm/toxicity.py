@@ -1,21 +1,24 @@
 """Score documents for toxicity by compression distance.
 
-Texts are coded first: each term, a whole word or a few characters of a script
-without blanks, becomes eight bytes, so that a compressor can match whole terms
-only. Two zstandard dictionaries are made from labelled text in this code: one
-holds all terms that mark toxic documents, the other all that mark ordinary
-ones. Evidence for a term is weighed within each language. A text is cut into
-windows. A window that the toxic dictionary compresses better speaks for
-toxicity; how many bytes are saved over the whole text, and how often, is
-turned into a probability by weights and a threshold. These, and the least
-evidence, are fitted to labelled documents under dictionaries made without them.
+Two zstandard dictionaries are made from labelled text, one of toxic and one of
+ordinary documents. As zstandard's own trainer does, they are put together from
+segments that cover as many valuable substrings as they can. Here a substring is
+worth its evidence for the class, so that text which both classes share takes no
+room; some of that follows in both dictionaries alike. A document is cut into
+windows, and each is compressed under both. What the toxic dictionary saves
+beyond a threshold, on average over the whole text, speaks for toxicity. The
+threshold and the scale of the score are fitted on labelled documents under
+dictionaries that were made without them.
+
+Copies and near copies among the labelled documents count once: they would make
+their common text look like a mark of their class.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,144 +27,228 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm.tables import small, stored
-from vidpulse.llm.words import hash_terms, slices
+from vidpulse.llm.words import mix, rolling, slices
 from vidpulse.sources.tables import read_table
 
 # Labelled documents to learn from, per class, chosen by a hash of their id.
 DOCS_PER_CLASS = 10_000
-# Terms of a window.
-WINDOW = 8
-# Least log-likelihood ratios to choose from for a term that marks a class.
-EVIDENCE = (3.0, 6.0, 12.0)
+# Bytes of the substrings that are weighed, and of those whose least hashes tell near copies.
+GRAM, SHINGLE = 5, 32
+# Bytes of a window, and from one window to the next: a word that one window cuts is whole in the other.
+WINDOW, STEP = 64, 48
+# Bytes of a word on either side of a substring that go into a dictionary with it, and the most bytes of a dictionary.
+AROUND, DICTIONARY = 16, 1 << 16
+# Words of ordinary text in both dictionaries.
+COMMON = 400
+# Saved bytes of a window to choose from, at which it begins to count.
+SAVED = (3, 4, 5)
 FOLDS = 4
-# Stands before each window and in both dictionaries, so that every window is
-# long enough for the compressor to look for matches.
+# Stands before each window and at the end of both dictionaries, so that every
+# window is long enough for the compressor to look for matches.
 _LEAD = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ[]{}"
 
 
+def normal(text: str | None) -> bytes:
+    """The text in lower case, with a blank around each word."""
+    return f" {' '.join((text or '').lower().split())} ".encode("utf-8", "replace")
+
+
+def _grams(data: bytes, width: int = GRAM) -> np.ndarray:
+    return rolling(mix(np.frombuffer(data, dtype=np.uint8).astype(np.uint64) + np.uint64(1)), width).view(np.int64)
+
+
+def _sketch(data: bytes) -> list[int]:
+    """Three numbers, of which near copies share at least one, almost always."""
+    shingles = _grams(data, min(SHINGLE, len(data))).view(np.uint64)
+    return [int(mix(shingles ^ np.uint64(seed)).view(np.int64).min()) for seed in (1, 2, 3)]
+
+
 class Compressors:
     """Window lengths under the two dictionaries."""
 
-    def __init__(self, toxic: list[int], ordinary: list[int]):
-        # Both are equally long, so that matches cost the same.
-        longest = max(len(toxic), len(ordinary), 1)
-        size = 8 * (longest + WINDOW) + 2 * len(_LEAD)
+    def __init__(self, toxic: bytes, ordinary: bytes, common: bytes):
+        # What is specific to a dictionary takes equal room in both, so that matches in the common text cost the same.
+        longest = max(len(toxic), len(ordinary))
+        size = longest + len(common) + len(_LEAD) + WINDOW
         settings = zstandard.ZstdCompressionParameters.from_level(
-            1, source_size=8 * WINDOW + len(_LEAD), dict_size=size, min_match=6, strategy=zstandard.STRATEGY_FAST,
-            window_log=max(13, size.bit_length()), hash_log=max(13, size.bit_length() + 1), write_content_size=False, write_dict_id=False)
-        unused = np.arange(longest, dtype=np.uint64)
+            1, source_size=WINDOW + len(_LEAD), dict_size=size, min_match=GRAM, strategy=zstandard.STRATEGY_GREEDY, search_log=4,
+            window_log=max(13, size.bit_length()), hash_log=max(13, size.bit_length() + 1), chain_log=max(13, size.bit_length() + 1),
+            write_content_size=False, write_dict_id=False)
         self.toxic, self.ordinary = (
             zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
-                b"".join([unused[len(own):].tobytes(), np.array(own, dtype=np.uint64).tobytes(), _LEAD]),
-                dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress
+                b"".join([common, b"\x01" * (longest - len(own)), own, _LEAD]), dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress
             for own in (toxic, ordinary))
 
     def distance(self, text: str | None) -> list[float]:
-        """Bytes saved per window, the share of windows that save some, and the number of these (logarithm)."""
-        coded, size = hash_terms(text or "").tobytes(), 8 * WINDOW
+        """For each number in SAVED, the bytes that windows save from there on, per window."""
+        data = normal(text)
         saved = np.array([len(self.ordinary(window)) - len(self.toxic(window))
-                          for window in (_LEAD + coded[i:i + size] for i in range(0, max(1, len(coded)), size))])
-        some = saved >= 3
-        return [saved.mean(), some.mean(), math.log1p(some.sum())]
+                          for window in (_LEAD + data[i:i + WINDOW] for i in range(0, max(1, len(data) - WINDOW + STEP), STEP))])
+        return [float(np.maximum(saved - least + 1, 0).mean()) for least in SAVED]
 
 
 class Model:
-    """Dictionaries' contents and the weights of the distances; without both classes, a constant score."""
+    """The dictionaries, which distance counts, and the weights of the score; without both classes, a constant score."""
 
-    def __init__(self, dictionaries: tuple[list[int], list[int]] | None, weights: np.ndarray):
-        self.dictionaries, self.weights = dictionaries, weights
+    def __init__(self, dictionaries: tuple[bytes, bytes, bytes] | None, choice: int, weights: np.ndarray):
+        self.dictionaries, self.choice, self.weights = dictionaries, choice, weights
 
-    def scorer(self):
+    def scorer(self) -> Callable[[str | None], float]:
         if self.dictionaries is None:
             return lambda text: float(self.weights[0])
         distance = Compressors(*self.dictionaries).distance
-        return lambda text: float(1 / (1 + np.exp(-np.clip(self.weights[0] + self.weights[1:] @ distance(text), -500, 500))))
-
-
-def fit(distances: np.ndarray, toxic: np.ndarray) -> tuple[float, np.ndarray]:
-    """The best F1 on these rows, and logistic weights (constant first), shifted so that 0.5 is its threshold."""
-    x, scale = np.c_[np.ones(len(toxic)), distances], np.r_[1.0, distances.std(axis=0) + 1e-9]
-    x /= scale
-    weights = np.zeros(x.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        penalty = np.r_[0.0, np.full(len(scale) - 1, 1e-2)]
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(penalty + 1e-9), x.T @ (toxic - p) - penalty * weights)
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
-    scores = x @ weights
-    order = np.argsort(-scores, kind="stable")
-    caught = np.cumsum(toxic[order])
-    f1 = 2 * caught / (np.arange(1, len(order) + 1) + toxic.sum())
-    f1[:-1][np.diff(scores[order]) == 0] = 0
+        return lambda text: float(1 / (1 + np.exp(-np.clip(self.weights[0] + self.weights[1] * distance(text)[self.choice], -500, 500))))
+
+
+def fit(distances: np.ndarray, toxic: np.ndarray, shares: np.ndarray) -> tuple[float, np.ndarray]:
+    """The best F1 on these rows, each standing for ``shares`` documents, and the logistic weights that put it at a score of 0.5."""
+    order = np.argsort(-distances, kind="stable")
+    x, y, n = distances[order], toxic[order], shares[order]
+    caught = np.cumsum(y * n)
+    f1 = 2 * caught / (np.cumsum(n) + caught[-1])
+    f1[:-1][np.diff(x) == 0] = 0
+    # A text that saves nothing is ordinary.
+    f1[x <= 0] = 0
     best = int(f1.argmax())
-    border = scores[order[best]] if best + 1 == len(order) else (scores[order[best]] + scores[order[best + 1]]) / 2
-    weights[0] -= border
-    return float(f1[best]), weights / scale
+    border = (x[best] + (x[best + 1] if best + 1 < len(x) else 0)) / 2
+    # As steep as the classes lie apart.
+    scale = 4 / max(1e-6, float(np.average(x[y > 0], weights=n[y > 0]) - np.average(x[y == 0], weights=n[y == 0])))
+    return float(f1[best]), np.array([-scale * max(border, 1e-6), scale])
+
+
+def _distinct(sample: DataFrame) -> DataFrame:
+    """The labelled documents without copies and near copies, each by its normal text."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sketches = np.array([_sketch(normal(text)) for text in batch.column(1).to_pylist()], dtype=np.int64).reshape(-1, 3)
+            yield pa.record_batch([batch.column(0), *map(pa.array, sketches.T.copy())], names=["_id", "a", "b", "c"])
+
+    kind = sample.schema["_id"].dataType.simpleString()
+    kept = sample.select("_id", "text").mapInArrow(sketch, f"_id {kind}, a long, b long, c long")
+    for name in ("a", "b", "c"):
+        kept = kept.groupBy(name).agg(F.min(F.struct("_id", *(x for x in ("a", "b", "c") if x != name))).alias("row")).select(name, "row.*")
+    return stored(sample.join(small(stored(kept.select("_id").distinct(), "distinct")), "_id", "left_semi"), "labelled")
+
 
+def _marks(sample: DataFrame) -> list[dict[int, float]]:
+    """For each version, the substrings that mark a class, with their evidence: above 0 for toxic text.
 
-def _evidence(counts: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(version, term, evidence): log-likelihood ratios summed over languages, below 0 for what marks ordinary text."""
-    ratio = lambda n, size: F.coalesce(F.col(n) * F.ln(F.try_divide(F.col(n) * (F.col("all0") + F.col("all1")), F.col(size) * (F.col("n0") + F.col("n1")))), F.lit(0.0))
-    sign = F.when(F.col("n1") * F.col("all0") > F.col("n0") * F.col("all1"), 1).otherwise(-1)
-    return (counts.join(F.broadcast(sizes), ["version", "lang"]).groupBy("version", "term")
-            .agg(F.round(F.sum(sign * (ratio("n0", "all0") + ratio("n1", "all1"))), 6).alias("evidence")))
+    Version i is made without fold i, the last one from all documents. Evidence
+    is a log-likelihood ratio, and must exceed what the best of that many
+    substrings would reach by chance.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = defaultdict(Counter)
+        for batch in slices(batches, 0):
+            for text, *group in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                found[tuple(group)].update(np.unique(_grams(normal(text))).tolist())
+        for (toxic, fold), grams in found.items():
+            n = len(grams)
+            yield pa.record_batch([pa.array(list(grams), pa.int64()), pa.array([2 * fold + toxic] * n, pa.int32()), pa.array(list(grams.values()), pa.int64())],
+                                  names=["gram", "part", "n"])
+
+    parts = range(2 * FOLDS)
+    sizes = {(row["fold"], row["toxic"]): row["count"] for row in sample.groupBy("fold", "toxic").count().collect()}
+    counts = stored(sample.select("text", "toxic", "fold").mapInArrow(count, "gram long, part int, n long").groupBy("gram")
+                    .agg(*(F.sum(F.when(F.col("part") == part, F.col("n")).otherwise(0)).alias(f"n{part}") for part in parts)), "substrings")
+    least = math.log(max(1, counts.count())) + 3
+    columns = []
+    for version in range(FOLDS + 1):
+        folds = [fold for fold in range(FOLDS) if fold != version]
+        here = [sum(F.col(f"n{2 * fold + toxic}") for fold in folds).cast("double") for toxic in (0, 1)]
+        size = [float(sum(sizes.get((fold, toxic), 0) for fold in folds)) for toxic in (0, 1)]
+        rate = (here[0] + here[1]) / sum(size)
+        ratio = lambda n, of, rate: F.when((n > 0) & (of > 0), n * F.ln(F.try_divide(n, of * rate))).otherwise(0.0)
+        evidence = sum(ratio(here[i], F.lit(size[i]), rate) + ratio(size[i] - here[i], F.lit(size[i]), 1 - rate) for i in (0, 1))
+        columns.append(F.round(F.when(here[1] * size[0] > here[0] * size[1], evidence).otherwise(-evidence), 6).alias(f"v{version}"))
+    rows = counts.select("gram", *columns).where(F.greatest(*(F.abs(f"v{version}") for version in range(FOLDS + 1))) >= least).collect()
+    return [{row["gram"]: row[f"v{version}"] for row in rows if abs(row[f"v{version}"]) >= least} for version in range(FOLDS + 1)]
+
+
+def _dictionaries(sample: DataFrame, marks: list[dict[int, float]]) -> list[tuple[bytes, bytes, bytes]]:
+    """For each version the toxic, the ordinary and the common text."""
+    known = np.array(sorted(set().union(*marks)), dtype=np.int64)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
+        for batch in slices(batches, 0):
+            for text, toxic, fold in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                data = normal(text)
+                segments = set()
+                for at in np.flatnonzero(np.isin(_grams(data), known)).tolist():
+                    start = max(data.rfind(b" ", 0, at + GRAM // 2 + 1), at - AROUND, 0)
+                    end = data.find(b" ", at + GRAM // 2 + 1, at + GRAM + AROUND)
+                    segments.add(data[start:end + 1 if end >= 0 else at + GRAM + AROUND])
+                found.update((segment, toxic, fold) for segment in segments)
+        columns = zip(*((*key, n) for key, n in found.items()), strict=True) if found else [[]] * 4
+        yield pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, (pa.binary(), pa.int32(), pa.int32(), pa.int64()), strict=True)],
+                              names=["segment", "toxic", "fold", "n"])
+
+    segments = sample.select("text", "toxic", "fold").mapInArrow(cut, "segment binary, toxic int, fold int, n long").groupBy("segment", "toxic", "fold").agg(F.sum("n").alias("n")).collect()
+    word = F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word")
+    words = (sample.where("toxic = 0").select(word).where(F.length("word").between(1, AROUND)).groupBy("word").count()
+             .orderBy(F.desc("count"), "word").limit(COMMON).collect())
+
+    def cover(version: int, toxic: int) -> bytes:
+        """Segments, the most frequent first, that hold marks which no earlier one holds; the first ones end up last, where matches cost least."""
+        counts = Counter()
+        for row in segments:
+            if row["toxic"] == toxic and row["fold"] != version:
+                counts[bytes(row["segment"])] += row["n"]
+        chosen, covered, size = [], set(), 0
+        for segment, _ in sorted(counts.items(), key=lambda item: (-item[1], item[0])):
+            new = {gram for gram in _grams(segment).tolist() if (marks[version].get(gram, 0) > 0) == bool(toxic) and gram in marks[version]} - covered
+            if new and size + len(segment) <= DICTIONARY:
+                chosen.append(segment)
+                covered |= new
+                size += len(segment)
+        return b"".join(reversed(chosen))
+
+    found = []
+    for version in range(FOLDS + 1):
+        toxic = cover(version, 1)
+        common = b" ".join(row["word"].encode() for row in reversed(words) if b" %s " % row["word"].encode() not in toxic)
+        found.append((toxic, cover(version, 0), b" %s " % common))
+    return found
 
 
 def train(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLASS) -> Model:
-    """Learn from ``docs`` (doc_id, text and, if there is one, lang) and ``labels`` (doc_id, toxic: 0 or 1); rows without label teach nothing."""
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic: 0 or 1); rows without label teach nothing.
+
+    Repeated labels of a document count once, as toxic if any says so.
+    """
     labels = labels.where("toxic in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").cast("int").alias("toxic"))
     counted = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     if len(counted) < 2:
-        return Model(None, np.array([float(max(counted, default=0))]))
-    share = F.when(F.col("toxic") == 1, min(1.0, docs_per_class / counted[1])).otherwise(min(1.0, docs_per_class / counted[0]))
+        return Model(None, 0, np.array([float(max(counted, default=0))]))
+    shares = [min(1.0, docs_per_class / counted[toxic]) for toxic in (0, 1)]
+    share = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
     chosen = stored(labels.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000), "labels")
-    lang = F.coalesce(F.col("lang"), F.lit("")) if "lang" in docs.columns else F.lit("")
     fold = F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(FOLDS)).cast("int")
-    sample = stored(docs.select("doc_id", "text", lang.alias("lang")).join(small(chosen), F.col("doc_id") == F.col("_id"))
-                    .select("text", "lang", fold.alias("fold"), "toxic"), "labelled")
+    sample = _distinct(docs.select(F.col("doc_id").alias("_id"), "text").join(small(chosen), "_id").withColumn("fold", fold))
     if sample.select("toxic").distinct().count() < 2:
-        return Model(None, np.array([float(sample.where("toxic = 1").count() > 0)]))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = defaultdict(Counter)
-        for batch in slices(batches, 0):
-            for text, *group in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                found[tuple(group)].update(np.unique(hash_terms(text or "")).view(np.int64).tolist())
-        for (lang, fold, toxic), terms in found.items():
-            yield pa.record_batch([pa.array([lang] * len(terms), pa.string()), pa.array([fold] * len(terms), pa.int32()), pa.array([toxic] * len(terms), pa.int32()),
-                                   pa.array(list(terms), pa.int64()), pa.array(list(terms.values()), pa.int64())], names=["lang", "fold", "toxic", "term", "n"])
-
-    # Version i of the dictionaries is made without fold i, the last one from all.
-    version = F.explode(F.filter(F.sequence(F.lit(0), F.lit(FOLDS)), lambda i: i != F.col("fold"))).alias("version")
-    by_class = lambda n, name: [F.sum(F.when(F.col("toxic") == i, n).otherwise(0)).alias(f"{name}{i}") for i in (0, 1)]
-    counts = (sample.mapInArrow(count, "lang string, fold int, toxic int, term long, n long").select("*", version)
-              .groupBy("version", "lang", "term").agg(*by_class(F.col("n"), "n")))
-    sizes = stored(sample.select("lang", "toxic", version).groupBy("version", "lang").agg(*by_class(F.lit(1), "all")), "sizes")
-    telling = _evidence(counts, sizes).where(F.abs("evidence") >= min(EVIDENCE)).orderBy("version", F.abs("evidence"), "term").collect()
-    marks = [[(row["term"] % (1 << 64), row["evidence"]) for row in telling if row["version"] == i] for i in range(FOLDS + 1)]
-
-    def dictionaries(version: int, least: float) -> tuple[list[int], list[int]]:
-        return [term for term, x in marks[version] if x >= least], [term for term, x in marks[version] if x <= -least]
+        return Model(None, 0, np.array([float(sample.where("toxic = 1").count() > 0)]))
+    dictionaries = _dictionaries(sample, _marks(sample))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ways = [[Compressors(*dictionaries(i, least)).distance for least in EVIDENCE] for i in range(FOLDS)]
+        ways = [Compressors(*dictionaries[fold]).distance for fold in range(FOLDS)]
         for batch in slices(batches, 0):
-            found = [[x for distance in ways[fold] for x in distance(text)] for text, fold in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)]
-            yield pa.record_batch([pa.array(found, pa.list_(pa.float64())), batch.column(3)], names=["distances", "toxic"])
+            found = [ways[fold](text) for text, fold in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            yield pa.record_batch([pa.array(found, pa.list_(pa.float64())), batch.column(1)], names=["distances", "toxic"])
 
     # In a fixed order, so that reruns give the same weights.
-    rows = sorted(tuple(row) for row in sample.mapInArrow(measure, "distances array<double>, toxic int").collect())
-    distances, toxic = np.array([row[0] for row in rows]), np.array([row[1] for row in rows], dtype=float)
-    fits = [fit(part, toxic) for part in np.split(distances, len(EVIDENCE), axis=1)]
+    rows = sorted(tuple(row) for row in sample.select("text", "toxic", "fold").mapInArrow(measure, "distances array<double>, toxic int").collect())
+    distances, toxic = np.array([row[0] for row in rows]), np.array([row[1] for row in rows])
+    fits = [fit(distances[:, i], toxic.astype(float), 1 / np.array(shares)[toxic]) for i in range(len(SAVED))]
     best = max(range(len(fits)), key=lambda i: fits[i][0])
-    return Model(dictionaries(FOLDS, EVIDENCE[best]), fits[best][1])
+    return Model(dictionaries[FOLDS], best, fits[best][1])
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """Per document: doc_id and score (0 to 1) of the whole text; null counts as empty and is scored as such."""
+    """Per document: doc_id and score (0 to 1) of the whole text; null counts as empty and is scored as such.
 
+    Repeated rows each give a row.
+    """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = model.scorer()
         for batch in slices(batches):
