@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidpulse.llm.tables import small, stored
@@ -91,17 +91,22 @@ def _quotas(shards: list[tuple[int, int, int]], wanted: list[float]) -> list[tup
     return found
 
 
+def _key() -> Column:
+    return F.xxhash64("doc_id", F.lit(0), "source", F.lit(0), "text")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, seed: int = 17) -> DataFrame:
-    """Per document: doc_id, source, size, source_size, target (of its source), passes and part.
+    """Per document: doc_id, source, size, source_size, target (of its source), passes, part and key.
 
     The mix takes the whole document ``passes`` times, then its first ``part``
     words. Sources take the weights in order of their names' code points; null
     is a source, the last. Null and blank texts have size 0 and give nothing.
-    Repeated rows count as separate documents. Up to MAX_SOURCES sources.
+    Repeated rows count as separate documents. ``key`` is a hash of id, source
+    and text that tells rows apart. Up to MAX_SOURCES sources.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    sized = stored(docs.select("doc_id", "source", size.alias("size"), _key().alias("key")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources")
@@ -111,15 +116,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     sources = spark.createDataFrame([(name, i, n, x, 1 + n // per_shard) for i, ((name, n), x) in enumerate(zip(totals, wanted, strict=True))],
                                     "_name string, number int, source_size long, target double, shards long")
     dealt = (sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_name"))).drop("_name")
-             .withColumn("place", F.xxhash64("doc_id", F.lit(seed)))
+             .withColumn("place", F.when(F.col("doc_id").isNull(), F.col("key")).otherwise(F.xxhash64("doc_id", F.lit(seed))))
              .withColumn("shard", F.pmod(F.xxhash64("place"), "shards")))
     shards = [tuple(row) for row in dealt.groupBy("number", "shard").agg(F.sum("size")).orderBy("number", "shard").collect()]
     quotas = spark.createDataFrame(_quotas(shards, wanted), "number int, shard long, passes long, words long")
-    before = F.coalesce(F.sum("size").over(Window.partitionBy("number", "shard").orderBy("place", "doc_id", "size")
+    before = F.coalesce(F.sum("size").over(Window.partitionBy("number", "shard").orderBy("place", "doc_id", "key")
                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("words") - F.col("before")))
     return (dealt.withColumn("before", before).join(F.broadcast(quotas), ["number", "shard"])
-            .select("doc_id", "source", "size", "source_size", "target", "passes", part.alias("part")))
+            .select("doc_id", "source", "size", "source_size", "target", "passes", part.alias("part"), "key"))
 
 
 def _first_words(text: bytes, n: int) -> str:
@@ -129,13 +134,13 @@ def _first_words(text: bytes, n: int) -> str:
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, seed: int = 17) -> DataFrame:
     """The mix itself: a row for each time a document is taken, cut to the part that is, all columns kept.
 
-    ``copy`` numbers the rows of a document from 1. The ids must be unique;
-    rows without doc_id can't be told apart and are left out.
+    ``copy`` numbers the rows of a document from 1. Rows that share a doc_id, or
+    have none, each get their own share; rows that are equal get that of one of them.
     """
     taken = mix_sources(docs, weights, share, seed).where("passes > 0 or part > 0")
-    taken = stored(taken.where("doc_id is not null").select(F.col("doc_id").alias("_id"), "passes", F.when(F.col("part") < F.col("size"), F.col("part")).otherwise(0).alias("_cut"),
+    taken = stored(taken.select(F.col("key").alias("_id"), "passes", F.when(F.col("part") < F.col("size"), F.col("part")).otherwise(0).alias("_cut"),
                                 (F.col("part") > 0).cast("long").alias("_more")).dropDuplicates(["_id"]), "taken")
-    rows = docs.drop("copy").join(small(taken), docs["doc_id"] == F.col("_id"))
+    rows = docs.drop("copy").join(small(taken), _key() == F.col("_id"))
     copies = F.explode(F.sequence(F.lit(1), (F.col("passes") + F.col("_more")).cast("int")))
     rows = rows.select(*[F.col(name) for name in docs.drop("copy").columns], copies.alias("copy"),
                        F.when((F.col("_more") == 1) & (F.col("_cut") > 0), F.struct((F.col("passes") + 1).alias("copy"), F.col("_cut").alias("words"))).alias("_cut"))
