@@ -31,9 +31,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    predicted = language.predict_language(docs, model)
-    kept = predicted.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return kept.select(*docs.columns)
+    # The documents' own columns stay apart from those that the prediction adds.
+    predicted = language.predict_language(docs.select("text", F.struct("*").alias("_document")), model)
+    return predicted.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("_document.*")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,9 +47,10 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     texts = texts.where("not unnamed").union(texts.where("unnamed").dropDuplicates(["doc_id"]))
     copies = stored(similarity.similar_groups(texts, **NEAR).where("component_id < doc_id")
                     .select(F.col("doc_id").alias("_copy"), F.col("component_id").alias("_first")).distinct(), "copies")
-    grouped = docs.join(small(copies), key == F.col("_copy"), "left")
-    cleaned = boilerplate.drop_boilerplate(grouped, F.col("source"), group=F.coalesce("_first", key))
-    return _measured(cleaned.where("n_dropped < n_lines or n_lines = 0").select(*docs.columns))
+    grouped = (docs.select("text", key.alias("_key"), "source", F.struct(*docs.drop("text").columns).alias("_document"))
+               .join(small(copies), F.col("_key") == F.col("_copy"), "left"))
+    cleaned = boilerplate.drop_boilerplate(grouped, F.col("source"), group=F.coalesce("_first", "_key"))
+    return _measured(cleaned.where("n_dropped < n_lines or n_lines = 0").select("text", "_document.*").select(*docs.columns))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
