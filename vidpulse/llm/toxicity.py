@@ -43,6 +43,8 @@ COMMON = 400
 # Saved bytes of a window to choose from, at which it begins to count.
 SAVED = (3, 4, 5)
 FOLDS = 4
+# What toxic documents found weigh against false alarms where the threshold is set (the square of an F score's beta).
+RECALL = 0.5
 # Stands before each window and at the end of both dictionaries, so that every
 # window is long enough for the compressor to look for matches.
 _LEAD = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ[]{}"
@@ -101,19 +103,19 @@ class Model:
 
 
 def fit(distances: np.ndarray, toxic: np.ndarray, shares: np.ndarray) -> tuple[float, np.ndarray]:
-    """The best F1 on these rows, each standing for ``shares`` documents, and the logistic weights that put it at a score of 0.5."""
+    """The best F score on these rows, each standing for ``shares`` documents, and the logistic weights that put it at a score of 0.5."""
     order = np.argsort(-distances, kind="stable")
     x, y, n = distances[order], toxic[order], shares[order]
     caught = np.cumsum(y * n)
-    f1 = 2 * caught / (np.cumsum(n) + caught[-1])
-    f1[:-1][np.diff(x) == 0] = 0
+    score = (1 + RECALL) * caught / (np.cumsum(n) + RECALL * caught[-1])
+    score[:-1][np.diff(x) == 0] = 0
     # A text that saves nothing is ordinary.
-    f1[x <= 0] = 0
-    best = int(f1.argmax())
+    score[x <= 0] = 0
+    best = int(score.argmax())
     border = (x[best] + (x[best + 1] if best + 1 < len(x) else 0)) / 2
     # As steep as the classes lie apart.
     scale = 4 / max(1e-6, float(np.average(x[y > 0], weights=n[y > 0]) - np.average(x[y == 0], weights=n[y == 0])))
-    return float(f1[best]), np.array([-scale * max(border, 1e-6), scale])
+    return float(score[best]), np.array([-scale * max(border, 1e-6), scale])
 
 
 def _distinct(sample: DataFrame) -> DataFrame:
@@ -174,27 +176,29 @@ def _dictionaries(sample: DataFrame, marks: list[dict[int, float]]) -> list[tupl
         for batch in slices(batches, 0):
             for text, toxic, fold in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 data = normal(text)
-                segments = set()
-                for at in np.flatnonzero(np.isin(_grams(data), known)).tolist():
+                grams, segments = _grams(data), set()
+                for at in np.flatnonzero(np.isin(grams, known)).tolist():
                     start = max(data.rfind(b" ", 0, at + GRAM // 2 + 1), at - AROUND, 0)
                     end = data.find(b" ", at + GRAM // 2 + 1, at + GRAM + AROUND)
-                    segments.add(data[start:end + 1 if end >= 0 else at + GRAM + AROUND])
-                found.update((segment, toxic, fold) for segment in segments)
-        columns = zip(*((*key, n) for key, n in found.items()), strict=True) if found else [[]] * 4
-        yield pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, (pa.binary(), pa.int32(), pa.int32(), pa.int64()), strict=True)],
-                              names=["segment", "toxic", "fold", "n"])
-
-    segments = sample.select("text", "toxic", "fold").mapInArrow(cut, "segment binary, toxic int, fold int, n long").groupBy("segment", "toxic", "fold").agg(F.sum("n").alias("n")).collect()
+                    segments.add((int(grams[at]), data[start:end + 1 if end >= 0 else at + GRAM + AROUND]))
+                found.update((*segment, toxic, fold) for segment in segments)
+        columns = zip(*((*key, n) for key, n in found.items()), strict=True) if found else [[]] * 5
+        kinds = (pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int64())
+        yield pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names=["gram", "segment", "toxic", "fold", "n"])
+
+    # Of the segments that hold a mark, the most frequent one of each version stands for it.
+    counts = [F.sum(F.when(F.col("fold") != version, F.col("n")).otherwise(0)).alias(f"n{version}") for version in range(FOLDS + 1)]
+    segments = (sample.select("text", "toxic", "fold").mapInArrow(cut, "gram long, segment binary, toxic int, fold int, n long")
+                .groupBy("gram", "toxic", "segment").agg(*counts).groupBy("gram", "toxic")
+                .agg(*(F.max(F.struct(F.col(f"n{version}").alias("n"), "segment")).alias(f"v{version}") for version in range(FOLDS + 1))).collect())
     word = F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word")
     words = (sample.where("toxic = 0").select(word).where(F.length("word").between(1, AROUND)).groupBy("word").count()
              .orderBy(F.desc("count"), "word").limit(COMMON).collect())
 
     def cover(version: int, toxic: int) -> bytes:
         """Segments, the most frequent first, that hold marks which no earlier one holds; the first ones end up last, where matches cost least."""
-        counts = Counter()
-        for row in segments:
-            if row["toxic"] == toxic and row["fold"] != version:
-                counts[bytes(row["segment"])] += row["n"]
+        best = [row[f"v{version}"] for row in segments if row["toxic"] == toxic and (marks[version].get(row["gram"], 0) > 0) == bool(toxic)]
+        counts = {bytes(row["segment"]): row["n"] for row in best if row["n"]}
         chosen, covered, size = [], set(), 0
         for segment, _ in sorted(counts.items(), key=lambda item: (-item[1], item[0])):
             new = {gram for gram in _grams(segment).tolist() if (marks[version].get(gram, 0) > 0) == bool(toxic) and gram in marks[version]} - covered
