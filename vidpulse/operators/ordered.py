@@ -84,3 +84,16 @@ def running_sum(df: DataFrame, value: str, order: list[str], group: list[str], n
     """
     none = F.lit(0)
     return _running(df, value, order, group, F.sum).select(*df.columns, (F.coalesce("_within", none) + F.coalesce("_before", none)).alias(name))
+
+
+def with_previous(df: DataFrame, values: list[str], order: list[str], group: list[str], name: str, known: str | None = None) -> DataFrame:
+    """``df`` with a struct of ``order`` and ``values`` of the row before each in its group, null for the first.
+
+    With ``known``, rows where that column is null are passed over. ``order``
+    must tell the rows of a group apart, and groups must not be null. The rows
+    are written once to the shared folder.
+    """
+    row = F.struct(*order, *values)
+    marked = df.withColumn("_row", row if known is None else F.when(F.col(known).isNotNull(), row))
+    # Rows come in order, so the last one before is the largest.
+    return _running(marked, "_row", order, group, F.max).select(*df.columns, F.greatest("_within", "_before").alias(name))

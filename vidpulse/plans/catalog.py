@@ -81,4 +81,9 @@ QUERIES.update({
     "video_highlights": reports.video_highlights,
     "tracking_coverage": reports.tracking_coverage,
     "video_scorecard": reports.video_scorecard,
+    "daily_digest": reports.daily_digest,
+    "dimension_history": reports.dimension_history,
+    "missed_comments": reports.missed_comments,
+    "viewing_hours": reports.viewing_hours,
+    "weekly_comment_trends": reports.weekly_comment_trends,
 })
