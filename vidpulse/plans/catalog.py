@@ -76,6 +76,7 @@ QUERIES.update({
     "dashboard_feed": streams.dashboard_feed,
     "combined_dashboard": streams.combined_dashboard,
     "stream_late_rows": streams.stream_late_rows,
+    "surge_alerts": streams.surge_alerts,
     "late_window_corrections": reports.late_window_corrections,
     "launch_curves": reports.launch_curves,
     "video_highlights": reports.video_highlights,

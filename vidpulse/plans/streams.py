@@ -23,7 +23,7 @@ from vidpulse.sources.tables import read_table, stream_parquet, stream_table
 from vidpulse.streaming import comments as comment_streams
 from vidpulse.streaming import feeds as serving
 from vidpulse.streaming import ingest as ingest_streams
-from vidpulse.streaming import lateness, pairing
+from vidpulse.streaming import lateness, pairing, surges
 from vidpulse.streaming import views as view_streams
 from vidpulse.streaming.dashboard import Dashboard
 from vidpulse.streaming.runner import read_latest_batch, read_output
@@ -175,3 +175,10 @@ def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_dir(spark, "stream_late_rows")
     lateness.stream_late_rows(stream_table(spark, tables_dir, "snapshot_arrivals"), out, out + "/checkpoint")
     return lateness.read_late_rows(spark, out)
+
+
+def surge_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots that show, as they arrive, a video gaining views at three times its usual pace or more."""
+    out = scratch_dir(spark, "surge_alerts")
+    surges.surge_alerts(stream_table(spark, tables_dir, "snapshot_arrivals"), out + "/alerts", out + "/checkpoint")
+    return read_output(spark, out + "/alerts", surges.ALERT_COLUMNS)
