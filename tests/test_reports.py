@@ -5,6 +5,7 @@ import random
 import pytest
 
 from vidpulse.operators import lateness, reports
+from vidpulse.operators.windows import window_ends
 from vidpulse.schemas import BULLET_COMMENTS, SNAPSHOT_ARRIVALS, VIDEO_DIM, VIEW_SNAPSHOTS
 from vidpulse.sources.tables import stream_parquet
 from vidpulse.streaming import lateness as late_streams
@@ -65,7 +66,7 @@ def test_corrections(spark, arrivals):
 
 def test_windows_of_any_time(spark):
     times = [0, -1, 299_999, 300_000, -(2 ** 62), 2 ** 62]
-    found = spark.createDataFrame([(t,) for t in times], "t long").select("t", lateness.window_ends(reports.F.col("t")).alias("ends")).collect()
+    found = spark.createDataFrame([(t,) for t in times], "t long").select("t", window_ends(reports.F.col("t"), 300_000, 120_000).alias("ends")).collect()
     for row in found:
         assert all(end - 300_000 <= row["t"] < end and end % 120_000 == 60_000 for end in row["ends"]) and len(row["ends"]) in (2, 3)
 

@@ -1,5 +1,6 @@
 """Sliding-window metrics and rankings on hand-sized inputs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from vidpulse.operators import ranking
@@ -154,3 +155,12 @@ def test_replay_resumes_after_the_last_served_window(spark):
     metrics = window_metrics(snapshots(spark, rows), "10 minutes", "10 minutes")
     got = sorted((r.window_end_ms // 1000, r.page) for r in replay_pages(metrics, 2, after=6000 * 1000).collect())
     assert got == [(6600, 1), (7200, 1), (7800, 2), (8400, 3), (9000, 4)]
+
+
+@pytest.mark.parametrize("ts_ms", [-(2 ** 62), -1, 2 ** 55, 2 ** 62])
+def test_any_time_joins_its_windows(spark, ts_ms):
+    df = spark.createDataFrame([(1, None, None, 9, None, None, None, ts_ms)], VIEW_SNAPSHOTS)
+    found = [(row["window_start_ms"], row["window_end_ms"]) for row in window_metrics(df, "1 hour", "30 minutes").collect()]
+    first = ts_ms // 1_800_000 * 1_800_000
+    assert sorted(found) == [(first - 1_800_000, first + 1_800_000), (first, first + 3_600_000)]
+    assert ranking.leaderboard_report(ranking.leaderboard(window_metrics(df))).where("report is null").count() == 0

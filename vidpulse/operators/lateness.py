@@ -7,23 +7,17 @@ that arrived before.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse.operators.ordered import running_max
+from vidpulse.operators.windows import window_ends
 
 # Five minutes, sliding by two.
 SIZE_MS, SLIDE_MS = 300_000, 120_000
 ARRIVAL = ["arrived_ms", "arrival_id"]
 
 
-def window_ends(ts_ms: Column, size_ms: int = SIZE_MS, slide_ms: int = SLIDE_MS) -> Column:
-    """The ends of all half-open windows that hold a time, for any time; windows start at multiples of ``slide_ms``."""
-    latest = ts_ms - F.pmod(ts_ms, F.lit(slide_ms))
-    ends = F.array(*(latest + (size_ms - k * slide_ms) for k in range(-(-size_ms // slide_ms))))
-    return F.filter(ends, lambda end: end > ts_ms)
-
-
 def with_lateness(arrivals: DataFrame, carried: int | None = None) -> DataFrame:
     """Each arrival once per window it belongs to: window_end_ms, video_id, views and late_ms.
 
@@ -33,7 +27,7 @@ def with_lateness(arrivals: DataFrame, carried: int | None = None) -> DataFrame:
     """
     rows = running_max(arrivals.select(*ARRIVAL, "ts_ms", "video_id", "views"), "ts_ms", ARRIVAL, "seen_ms")
     rows = rows.withColumn("seen_ms", F.greatest("seen_ms", F.lit(carried).cast("bigint")))
-    rows = rows.select("seen_ms", "video_id", "views", F.explode(window_ends(F.col("ts_ms"))).alias("window_end_ms"))
+    rows = rows.select("seen_ms", "video_id", "views", F.explode(window_ends(F.col("ts_ms"), SIZE_MS, SLIDE_MS)).alias("window_end_ms"))
     late = F.when(F.col("seen_ms") >= F.col("window_end_ms"), F.col("seen_ms") - F.col("window_end_ms"))
     return rows.select("window_end_ms", "video_id", "views", late.alias("late_ms"))
 

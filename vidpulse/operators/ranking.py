@@ -82,7 +82,7 @@ def leaderboard_report(board: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """One printable report per window from ``leaderboard`` rows.
 
     The report is a line of 36 '=' signs, the window end as local
-    'yyyy-MM-dd HH:mm:ss', then the three numbered rankings (views, growth,
+    'yyyy-MM-dd HH:mm:ss' (in milliseconds where no calendar reaches), then the three numbered rankings (views, growth,
     ratio as a two-decimal percentage or 'NaN'), each line ending with a line
     feed. Grouping is per window over at most 3 * n ranked rows.
     """
@@ -104,7 +104,7 @@ def leaderboard_report(board: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
     report = F.concat(
         F.lit("=" * 36 + "\n"),
-        local_datetime_text(local_from_millis(F.col("window_end_ms"), tz)), F.lit("\n"),
+        F.coalesce(local_datetime_text(local_from_millis(F.col("window_end_ms"), tz)), F.col("window_end_ms").cast("string")), F.lit("\n"),
         F.lit("Top by total views:\n"), section(0),
         F.lit("Top by growth:\n"), section(1),
         F.lit("Top by growth ratio:\n"), section(2),

@@ -40,24 +40,45 @@ def with_event_time(rows: DataFrame, delay: str | None = None, ts_ms: str = "ts_
     return out
 
 
+def interval_ms(interval: str) -> int:
+    """Milliseconds of a window setting such as '5 minutes' or '1 hour'."""
+    count, unit = interval.split()
+    return int(count) * {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}[unit.removesuffix("s")]
+
+
+def window_ends(ts_ms: Column, size_ms: int, slide_ms: int) -> Column:
+    """The ends of all half-open windows that hold a time, for any time; windows start at multiples of ``slide_ms``.
+
+    Left out are only windows that begin or end beyond 64 bits themselves.
+    """
+    latest = F.try_subtract(ts_ms, F.pmod(ts_ms, F.lit(slide_ms)))
+    ends = F.array(*(F.try_add(latest, F.lit(size_ms - k * slide_ms)) for k in range(-(-size_ms // slide_ms))))
+    return F.filter(ends, lambda end: (end > ts_ms) & F.try_subtract(end, F.lit(size_ms)).isNotNull())
+
+
 def window_extremes(rows: DataFrame, size: str, slide: str, value: str = "views",
                     skip_nulls: bool = True, keys: tuple[str, ...] = ("video_id",)) -> DataFrame:
-    """Highest and lowest ``value`` per sliding window and video.
+    """Highest and lowest ``value`` per sliding window and video: window_start_ms, window_end_ms, keys, total_views, lowest_views.
 
     Windows are half-open [start, end) with starts at multiples of ``slide``
     after the epoch; a row joins every window holding its time. ``rows`` needs
-    ``video_id``, ``value`` and either the event-time column or ``ts_ms``.
-    With ``skip_nulls`` NULL counters are dropped before the shuffle; without
-    it a window and video whose counters are all NULL still gives a row, with
-    NULL extremes. ``keys`` are the grouping columns besides the window.
+    ``video_id``, ``value`` and either the event-time column (streams) or
+    ``ts_ms``, which may be any 64-bit time. With ``skip_nulls`` NULL counters
+    are dropped before the shuffle; without it a window and video whose
+    counters are all NULL still gives a row, with NULL extremes. ``keys`` are
+    the grouping columns besides the window.
     """
-    if EVENT_TIME not in rows.columns:
-        rows = with_event_time(rows)
-    rows = rows.select(*keys, value, EVENT_TIME)
     if skip_nulls:
         rows = rows.where(F.col(value).isNotNull())
-    return (rows.groupBy(F.window(EVENT_TIME, size, slide).alias("window"), *keys)
-            .agg(F.max(value).alias("total_views"), F.min(value).alias("lowest_views")))
+    extremes = [F.max(value).alias("total_views"), F.min(value).alias("lowest_views")]
+    if EVENT_TIME in rows.columns:
+        found = rows.select(*keys, value, EVENT_TIME).groupBy(F.window(EVENT_TIME, size, slide).alias("window"), *keys).agg(*extremes)
+        start, end = F.unix_millis("window.start"), F.unix_millis("window.end")
+    else:
+        ends = F.explode(window_ends(F.col("ts_ms"), interval_ms(size), interval_ms(slide)))
+        found = rows.select(*keys, value, ends.alias("window_end_ms")).groupBy("window_end_ms", *keys).agg(*extremes)
+        start, end = F.col("window_end_ms") - interval_ms(size), F.col("window_end_ms")
+    return found.select(start.alias("window_start_ms"), end.alias("window_end_ms"), *keys, "total_views", "lowest_views")
 
 
 def growth_ratio(total: Column, growth: Column) -> Column:
@@ -77,8 +98,8 @@ def metrics_from_extremes(extremes: DataFrame, keys: tuple[str, ...] = ("video_i
     growth = F.try_subtract(total, F.col("lowest_views"))
     ratio = growth_ratio(total, growth)
     return extremes.select(
-        F.unix_millis(F.col("window.start")).alias("window_start_ms"),
-        F.unix_millis(F.col("window.end")).alias("window_end_ms"),
+        "window_start_ms",
+        "window_end_ms",
         *keys,
         total.alias("total_views"),
         growth.alias("growth"),
@@ -117,12 +138,9 @@ def comments_beside_growth(comments: DataFrame, snapshots: DataFrame, size: str
     own. Columns: window_end_ms, video_id, n_comments, total_views, growth
     (the last two NULL where the video has no counter in the window).
     """
-    posted = (comments.where(in_time_range(F.col("posted_s"), "s"))
-              .select("video_id", F.timestamp_seconds(F.col("posted_s")).alias(EVENT_TIME)))
-    counts = (posted.groupBy(F.window(EVENT_TIME, size, slide).alias("window"), "video_id")
-              .agg(F.count(F.lit(1)).alias("n_comments")))
-    extremes = window_extremes(snapshots, size, slide)
-    joined = counts.join(extremes, ["window", "video_id"], "left")
-    return joined.select(
-        F.unix_millis(F.col("window.end")).alias("window_end_ms"), "video_id", "n_comments",
-        "total_views", F.try_subtract(F.col("total_views"), F.col("lowest_views")).alias("growth"))
+    ends = F.explode(window_ends(F.col("posted_s") * 1000, interval_ms(size), interval_ms(slide)))
+    counts = (comments.where(in_time_range(F.col("posted_s"), "s")).select("video_id", ends.alias("window_end_ms"))
+              .groupBy("window_end_ms", "video_id").agg(F.count(F.lit(1)).alias("n_comments")))
+    joined = counts.join(window_extremes(snapshots, size, slide), ["window_end_ms", "video_id"], "left")
+    return joined.select("window_end_ms", "video_id", "n_comments", "total_views",
+                         F.try_subtract(F.col("total_views"), F.col("lowest_views")).alias("growth"))

@@ -57,7 +57,7 @@ class Dashboard:
 
         def per_batch(batch: DataFrame, batch_id: int) -> None:
             extremes = window_extremes(select_videos(batch, watchlist, list_name), *LIVE_WINDOW).select(
-                F.unix_millis("window.end").alias("window_end_ms"), "video_id", F.col("total_views").alias("highest"), F.col("lowest_views").alias("lowest"))
+                "window_end_ms", "video_id", F.col("total_views").alias("highest"), F.col("lowest_views").alias("lowest"))
             self._merge("windows", extremes, merge, batch_id)
 
         self.queries.append(start(snapshots.writeStream.foreachBatch(per_batch), f"{self.path}/checkpoints/views", every))
