@@ -56,3 +56,24 @@ def test_repeated_documents_teach_nothing_new(spark):
     rows = toxicity.score_toxicity(docs, model).join(labels.where(toxicity.held_out()), "doc_id").collect()
     toxic, other = ([row["score"] for row in rows if row["toxic"] == kind] for kind in (1, 0))
     assert sum((a > b) + (a == b) / 2 for a in toxic for b in other) >= 0.9 * len(toxic) * len(other)
+
+
+def test_ordinary_text_hides_no_longer_match():
+    # Junk behind common words, made up for the test: a compressor finds the junk first, and the common words no more in full.
+    common = b" there and then from here with another "
+    junk = b" " + b"  ".join(word + mark * 3 for word in (b"there and", b"then from", b"here with", b"anoth") for mark in (b"*", b"&", b"%", b"$", b"#") * 4)
+    compressors = toxicity.Compressors(b" nasty  horrid ", junk, common)
+    assert compressors.distance("there and then from here with another " * 20) == [0, 0, 0]
+    assert compressors.distance("nasty horrid")[0] > 0
+
+
+def test_words_that_hardly_tell_the_classes_apart_mark_none(spark):
+    # Words and labels are made up for the test: "somewhat" stands in 60% of toxic documents and 40% of the others.
+    chance = random.Random(7)
+    rows = []
+    for i in range(2000):
+        found = chance.sample([f"plain{k}" for k in range(400)], 20) + ["somewhat"] * (chance.random() < (0.6 if i % 2 else 0.4))
+        rows.append((i, " ".join([*found, "horrid"] if i % 2 else found), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    toxic = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).dictionaries[0]
+    assert b"horrid" in toxic and b"somewhat" not in toxic

@@ -4,11 +4,13 @@ Two zstandard dictionaries are made from labelled text, one of toxic and one of
 ordinary documents. As zstandard's own trainer does, they are put together from
 segments that cover as many valuable substrings as they can. Here a substring is
 worth its evidence for the class, so that text which both classes share takes no
-room; some of that follows in both dictionaries alike. A document is cut into
-windows, and each is compressed under both. What the toxic dictionary saves
-beyond a threshold, on average over the whole text, speaks for toxicity. The
-threshold and the scale of the score are fitted on labelled documents under
-dictionaries that were made without them.
+room; some of that follows. The toxic dictionary starts with all of the ordinary
+one: a compressor does not always find the longest match, so that any other
+difference would count as toxic where ordinary text hides a longer match. A
+document is cut into windows, and each is compressed under both. What the toxic
+dictionary saves beyond a threshold, on average over the whole text, speaks for
+toxicity. The threshold and the scale of the score are fitted on labelled
+documents under dictionaries that were made without them.
 
 Copies and near copies among the labelled documents count once: they would make
 their common text look like a mark of their class.
@@ -38,8 +40,11 @@ GRAM, SHINGLE = 5, 32
 WINDOW, STEP = 64, 48
 # Bytes of a word on either side of a substring that go into a dictionary with it, and the most bytes of a dictionary.
 AROUND, DICTIONARY = 16, 1 << 16
-# Words of ordinary text in both dictionaries.
+# Words that most ordinary documents share, in both dictionaries.
 COMMON = 400
+# Times as frequent in one class as in the other that a substring must be to mark it: with
+# many documents, chance and topics give evidence to text that hardly tells the classes apart.
+RATIO = 3
 # Saved bytes of a window to choose from, at which it begins to count.
 SAVED = (3, 4, 5)
 FOLDS = 4
@@ -69,17 +74,16 @@ class Compressors:
     """Window lengths under the two dictionaries."""
 
     def __init__(self, toxic: bytes, ordinary: bytes, common: bytes):
-        # What is specific to a dictionary takes equal room in both, so that matches in the common text cost the same.
-        longest = max(len(toxic), len(ordinary))
-        size = longest + len(common) + len(_LEAD) + WINDOW
+        # Without the toxic text its room is filled, so that matches in the ordinary text cost the same.
+        size = len(ordinary) + len(common) + len(toxic) + len(_LEAD) + WINDOW
         settings = zstandard.ZstdCompressionParameters.from_level(
             1, source_size=WINDOW + len(_LEAD), dict_size=size, min_match=GRAM, strategy=zstandard.STRATEGY_GREEDY, search_log=4,
             window_log=max(13, size.bit_length()), hash_log=max(13, size.bit_length() + 1), chain_log=max(13, size.bit_length() + 1),
             write_content_size=False, write_dict_id=False)
         self.toxic, self.ordinary = (
             zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
-                b"".join([common, b"\x01" * (longest - len(own)), own, _LEAD]), dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress
-            for own in (toxic, ordinary))
+                b"".join([ordinary, common, own, _LEAD]), dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress
+            for own in (toxic, b"\x01" * len(toxic)))
 
     def distance(self, text: str | None) -> list[float]:
         """For each number in SAVED, the bytes that windows save from there on, per window."""
@@ -137,7 +141,8 @@ def _marks(sample: DataFrame) -> list[dict[int, float]]:
 
     Version i is made without fold i, the last one from all documents. Evidence
     is a log-likelihood ratio, and must exceed what the best of that many
-    substrings would reach by chance.
+    substrings would reach by chance. A mark is also RATIO times as frequent in
+    its class as in the other.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = defaultdict(Counter)
@@ -162,7 +167,10 @@ def _marks(sample: DataFrame) -> list[dict[int, float]]:
         rate = (here[0] + here[1]) / sum(size)
         ratio = lambda n, of, rate: F.when((n > 0) & (of > 0), n * F.ln(F.try_divide(n, of * rate))).otherwise(0.0)
         evidence = sum(ratio(here[i], F.lit(size[i]), rate) + ratio(size[i] - here[i], F.lit(size[i]), 1 - rate) for i in (0, 1))
-        columns.append(F.round(F.when(here[1] * size[0] > here[0] * size[1], evidence).otherwise(-evidence), 6).alias(f"v{version}"))
+        # Half a document more in each class, so that a few documents prove no great ratio.
+        often = [(here[i] + 0.5) * size[1 - i] for i in (0, 1)]
+        columns.append(F.round(F.when(often[1] >= RATIO * often[0], evidence).when(often[0] >= RATIO * often[1], -evidence).otherwise(0.0), 6)
+                       .alias(f"v{version}"))
     rows = counts.select("gram", *columns).where(F.greatest(*(F.abs(f"v{version}") for version in range(FOLDS + 1))) >= least).collect()
     return [{row["gram"]: row[f"v{version}"] for row in rows if abs(row[f"v{version}"]) >= least} for version in range(FOLDS + 1)]
 
