@@ -34,3 +34,21 @@ def test_any_order_and_restarts_give_the_same_tables(spark, tmp_path, seed):
     known = spark.createDataFrame([(9, "known", "o", 0, 10)], VIDEO_DIM)
     assert sorted((row["video_id"], row["title"]) for row in pairing.stored_dimension(spark, store, known).collect()) == [(7, "first"), (9, "known")]
     assert spark.read.parquet(store + "/rejects").select("fetch_id", "reason").collect() == [(3, "no_body")]
+
+
+def test_the_rows_of_a_batch_leave_the_state_along_one_path(spark, tmp_path, monkeypatch):
+    plans, write = [], pairing.write_batch
+
+    def noted(df, path, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(pairing, "write_batch", noted)
+    streams = []
+    for name, schema, rows in (("replies", VIDEO_RESPONSES, REPLIES), ("pages", BULLET_RESPONSES, PAGES)):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name))
+        streams.append(stream_parquet(spark, str(tmp_path / name), schema))
+    pairing.live_response_ingest(*streams, str(tmp_path / "store"), str(tmp_path / "checkpoint"))
+    # The first table that is written fills what the others read.
+    assert plans[0].count("Scan ExistingRDD") == 1
+    assert len(plans) == 4

live_response_ingest: a batch takes its rows from the state once

Symptom: a batch of live_response_ingest ran the step that pairs replies with comment documents again for part of its rows.
Evidence: over 0.03 GB two stages started at once on rows that were not kept yet; the second put 7,270 of 87,549 rows through the state a second time, and every reply was parsed three times after it.
Fix: the rejects are written first, since they read all rows along one path and so fill what the other tables read; parsed replies are kept for the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2111 -> 1633 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.06 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 9343 -> 6518 s, shuffle 16.52 -> 16.52 GB, spill 0.00 -> 0.00 GB, read 32.28 -> 20.90 GB, longest task 52 -> 36 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1928 -> 1465 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.06 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -79,18 +79,20 @@ def live_response_ingest(replies: DataFrame, documents: DataFrame, store: str, c
     that is there has been read.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # The rows come out of the stream's state, so they are kept for the four tables.
+        # The rows come out of the stream's state, so they are kept for the four tables, and each reply is parsed once.
         paired = batch.select("fetch_id", F.col("document").try_cast("bigint").alias("cid"), F.col("video_id").cast("bigint"),
                               F.col("fetched_ms").cast("bigint"), F.col("reply").alias("body"), "xml").persist()
-        parsed = rsp.parse_video_responses(paired)
+        parsed = rsp.parse_video_responses(paired).persist()
         pages = paired.where("cid is not null").select("fetch_id", "cid", F.col("xml").alias("body"))
         kept = rsp.kept_polls(parsed, pages, ("video_id", "fetched_ms", *rsp.COUNTERS, *rsp.DESCRIPTIVE)).persist()
-        write_batch(rsp.snapshots_from_polls(kept, keep_fetch_id=True), f"{store}/snapshots", batch_id)
+        # Rejects go first, as they read all rows along one path. Tables that join the rows to themselves read
+        # them in several stages at once, and each of these would run the state's step if nothing was kept yet.
         write_batch(rsp.reply_rejects(parsed), f"{store}/rejects", batch_id)
+        write_batch(rsp.snapshots_from_polls(kept, keep_fetch_id=True), f"{store}/snapshots", batch_id)
         elements = rsp.poll_elements(parsed, pages).persist()
         write_batch(dedup.keep_first_poll(elements, dedup.IDENTITY), f"{store}/comments", batch_id)
         write_batch(kept.select("fetch_id", "fetched_ms", *rsp.DESCRIPTIVE), f"{store}/videos", batch_id)
-        for rows in (elements, kept, paired):
+        for rows in (elements, kept, parsed, paired):
             rows.unpersist()
 
     return start(pair_as_they_arrive(replies, documents).writeStream.foreachBatch(per_batch), checkpoint, every)
