@@ -52,3 +52,16 @@ def test_the_rows_of_a_batch_leave_the_state_along_one_path(spark, tmp_path, mon
     # The first table that is written fills what the others read.
     assert plans[0].count("Scan ExistingRDD") == 1
     assert len(plans) == 4
+
+
+def test_missing_values_and_copies_within_a_batch(spark, tmp_path):
+    replies = [(1, None, 10, reply(7, 70, "no video")), (2, 7, None, reply(7, 70, "no time")), (3, None, None, None), (2, 7, None, reply(7, 70, "no time"))]
+    pages = [(2, 70, doc("a")), (1, 70, doc("b", "b")), (1, 70, doc("b", "b")), (4, 70, doc("c"))]
+    streams = []
+    for name, schema, rows in (("replies", VIDEO_RESPONSES, replies), ("pages", BULLET_RESPONSES, pages)):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name))
+        streams.append(stream_parquet(spark, str(tmp_path / name), schema))
+    paired = pairing.pair_as_they_arrive(*streams).writeStream.format("memory").queryName("paired").trigger(availableNow=True)
+    paired.option("checkpointLocation", str(tmp_path / "checkpoint")).start().awaitTermination()
+    assert sorted(map(tuple, spark.table("paired").collect())) == [
+        (1, "70", None, "10", replies[0][3], doc("b", "b")), (2, "70", "7", None, replies[1][3], doc("a")), (3, None, None, None, None, None)]

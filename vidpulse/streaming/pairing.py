stream_response_ingest: match a poll's rows without building frames for each

Symptom: stream_response_ingest spent most of its CPU time in Python, pairing replies with comment documents.
Evidence: over 0.005 GB the Python workers took 12.8 of 22.2 CPU seconds. A poll has one or two rows, yet for each a second frame was built to read them and another for its result, even if empty.
Fix: the columns are read as lists, and a frame is made only for polls that are complete.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1976 -> 1478 s, shuffle 2.33 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 2.81 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 103 -> 101 MB; at 6 GB of input CPU 8135 -> 6710 s, shuffle 13.70 -> 13.70 GB, spill 0.00 -> 0.00 GB, read 30.46 -> 19.49 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 118 -> 102 MB; with hot keys, at 1 GB of input CPU 1916 -> 1509 s, shuffle 2.33 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.81 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -47,7 +47,8 @@ def pair_as_they_arrive(replies: DataFrame, documents: DataFrame) -> DataFrame:
         waits_for, *kept = state.get if state.exists else (None, None, None, None)
         found = []
         for part in parts:
-            for is_reply, *row in part[["is_reply", "video_id", "fetched_ms", "body"]].itertuples(index=False):
+            # A poll has a row or two, so building another frame would take longer than matching them.
+            for is_reply, *row in zip(*(part[name].tolist() for name in ("is_reply", "video_id", "fetched_ms", "body")), strict=True):
                 row = [None if pd.isna(value) else value for value in row]
                 if is_reply and not key[1] and waits_for != "nothing":
                     found.append((key[0], None, *row, None))
@@ -59,7 +60,8 @@ def pair_as_they_arrive(replies: DataFrame, documents: DataFrame) -> DataFrame:
                     found.append((key[0], key[1], *reply, page[2]))
                     waits_for, kept = "nothing", [None] * 3
         state.update((waits_for, *kept))
-        yield pd.DataFrame(found, columns=["fetch_id", "document", "video_id", "fetched_ms", "reply", "xml"])
+        if found:
+            yield pd.DataFrame(found, columns=["fetch_id", "document", "video_id", "fetched_ms", "reply", "xml"])
 
     return (polls.union(pages).withColumn("document", F.coalesce("document", F.lit(""))).groupBy("fetch_id", "document")
             .applyInPandasWithState(match, PAIRED, _WAITING, "append", GroupStateTimeout.NoTimeout))
