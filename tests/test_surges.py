@@ -30,6 +30,13 @@ def test_exactly_three_times_is_enough(spark, tmp_path, batches):
     assert alerts(spark, tmp_path, rows, batches) == [(3, 1, 2 * hour, 140, 30.0, 10.0)]
 
 
+def test_rows_of_a_batch_in_any_order_repeated_or_without_a_video(spark, tmp_path):
+    hour = HOUR_MS
+    rows = [arrival(i, video, views, i // 2 * hour) for i, (video, views) in enumerate([(1, 100), (None, 100), (1, 110), (None, 110), (1, 140), (None, 139)])]
+    rows += [arrival(6, None, 200, 3 * hour), *rows[:5]]
+    assert alerts(spark, tmp_path, rows[::-1], 1) == [(4, 1, 2 * hour, 140, 30.0, 10.0), (6, None, 3 * hour, 200, 61.0, 19.5)]
+
+
 def test_random_arrivals(spark, tmp_path):
     dice, rows, counter = random.Random(1), [], 0
     for i in range(240):

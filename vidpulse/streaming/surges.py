surge_alerts: follow a video's rows without sorting and building frames for each

Symptom: surge_alerts spent nearly all of its CPU time in Python, following each video's snapshots.
Evidence: over 0.01 GB (302,079 counted rows) the Python workers took 45.7 of 47.6 CPU seconds. Most videos have a few rows in a batch, yet each had its frame copied, sorted and followed by a result frame, even if empty; every row also copied the list of its video's last hour.
Fix: rows are put in order by an index, a result frame is made only for videos with alerts, and the last hour is read in place.
Effect: at 1 GB of input CPU 671 -> 514 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 2659 -> 1895 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 603 -> 515 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -36,15 +37,18 @@ def surges(arrivals: DataFrame, times_usual: int = 3, span_ms: int = HOUR_MS) ->
             first_ms, first_views, times, counters = state.get
             first, recent = (first_ms, first_views), list(zip(times, counters, strict=True))
         found = []
-        rows = pd.concat(list(parts)).sort_values(["arrived_ms", "arrival_id"])
-        for arrival, ts_ms, views in zip(*(rows[name].tolist() for name in ("arrival_id", "ts_ms", "views")), strict=True):
+        # Most videos have a few rows in a batch, so handling frames would take longer than following the rows.
+        frames = list(parts)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames)
+        order = np.lexsort((rows["arrival_id"], rows["arrived_ms"]))
+        for arrival, ts_ms, views in zip(*(rows[name].to_numpy()[order].tolist() for name in ("arrival_id", "ts_ms", "views")), strict=True):
             if recent and ts_ms <= recent[-1][0]:
                 continue
             first = first or (ts_ms, views)
             recent.append((ts_ms, views))
             # The oldest is the base, unless a later one is old enough too.
             older = 0
-            while recent[older + 1:] and recent[older + 1][0] <= ts_ms - span_ms:
+            while older + 1 < len(recent) and recent[older + 1][0] <= ts_ms - span_ms:
                 older += 1
             del recent[:older]
             base_ms, base_views = recent[0]
@@ -54,7 +58,8 @@ def surges(arrivals: DataFrame, times_usual: int = 3, span_ms: int = HOUR_MS) ->
                 if usual_gain > 0 and gain * usual_time >= times_usual * usual_gain * time:
                     found.append((arrival, key[0], ts_ms, views, gain / (time / HOUR_MS), usual_gain / (usual_time / HOUR_MS)))
         state.update((*first, [ts_ms for ts_ms, _ in recent], [views for _, views in recent]))
-        yield pd.DataFrame(found, columns=ALERT_COLUMNS)
+        if found:
+            yield pd.DataFrame(found, columns=ALERT_COLUMNS)
 
     rows = arrivals.where("views is not null").select("video_id", "arrived_ms", "arrival_id", "ts_ms", "views")
     return rows.groupBy("video_id").applyInPandasWithState(follow, _ALERTS, _KNOWN, "append", GroupStateTimeout.NoTimeout)
